@@ -12,9 +12,8 @@ def spark(tmp_path_factory):
 
     s = build_session("local[4]", shuffle_partitions=4, app="vitrina-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
 
