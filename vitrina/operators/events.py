@@ -36,3 +36,142 @@ def event_delivery_lag(events: DataFrame, late_after_s: int = LATE_AFTER_SECONDS
         F.count(F.when(lag_us > late_after_s * 1_000_000, 1)).alias("late"),
         F.max(lag_s).alias("max_lag_s"),
     )
+
+
+# Event types that change payments, and the status each one sets.
+SETTLING_EVENTS = (
+    ("payment_intent.succeeded", "succeeded"),
+    ("payment_intent.payment_failed", "failed"),
+    ("charge.refunded", "refunded"),
+)
+
+
+def parse_events(events: DataFrame) -> DataFrame:
+    """Adds ``valid`` and the fields settlement needs, read from the JSON payload (``{"object": {...}}``)."""
+    v = F.try_parse_json("payload")
+    return events.select(
+        "event_id", "event_type", "created_at", "received_at", "payload",
+        v.isNotNull().alias("valid"),
+        F.try_variant_get(v, "$.object.id", "string").alias("object_id"),
+        F.try_variant_get(v, "$.object.last_payment_error.message", "string").alias("error_message"),
+        F.try_variant_get(v, "$.object.amount_refunded", "long").alias("amount_refunded"),
+    )
+
+
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """The audit log: each event id once, its earliest valid delivery."""
+    cols = [c for c in parsed.columns if c != "event_id"]
+    return (
+        parsed.where("valid")
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("e"))
+        .select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols])
+    )
+
+
+def settlement_changes(parsed: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment changes implied by valid settling events (repeated deliveries give repeated, identical changes).
+
+    Intent events match payments by intent id; refunds match by charge id.
+    """
+    ev = parsed.where(F.col("valid") & F.col("event_type").isin(*[t for t, _ in SETTLING_EVENTS]))
+    by_intent = payments.where(F.col("payment_intent_id").isNotNull()).select(
+        F.col("id").alias("payment_id"), "order_id", F.col("payment_intent_id").alias("object_id")
+    )
+    by_charge = payments.where(F.col("charge_id").isNotNull()).select(
+        F.col("id").alias("payment_id"), "order_id", F.col("charge_id").alias("object_id")
+    )
+    intents = ev.where(F.col("event_type") != "charge.refunded").join(by_intent, "object_id")
+    refunds = ev.where(F.col("event_type") == "charge.refunded").join(by_charge, "object_id")
+    status = None
+    for t, s in SETTLING_EVENTS:
+        status = F.when(F.col("event_type") == t, s) if status is None else status.when(F.col("event_type") == t, s)
+    return intents.unionByName(refunds).select(
+        "payment_id", "order_id", "event_id", "created_at", status.alias("new_status"),
+        F.when(
+            F.col("event_type") == "payment_intent.payment_failed",
+            F.coalesce("error_message", F.lit(DEFAULT_FAILURE_MESSAGE)),
+        ).alias("failure_message"),
+        F.when(F.col("event_type") == "charge.refunded", (F.col("amount_refunded").cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")).alias(
+            "refund_amount_eur"
+        ),
+    )
+
+
+def settle_per_payment(changes: DataFrame) -> DataFrame:
+    """Folds the changes of each payment in event order (event time, then event id).
+
+    Each figure is the value of the latest change that sets it, so the fold is
+    a maximum and gives the same answer in any delivery order, for repeated
+    deliveries, and in any micro-batching.
+    """
+    order_key = [F.col("created_at"), F.col("event_id")]
+    last = F.max(F.struct(*order_key, F.col("new_status").alias("v")))
+    last_fail = F.max(F.when(F.col("failure_message").isNotNull(), F.struct(*order_key, F.col("failure_message").alias("v"))))
+    last_refund = F.max(
+        F.when(F.col("new_status") == "refunded", F.struct(*order_key, F.col("refund_amount_eur").alias("v")))
+    )
+    return changes.groupBy("payment_id", "order_id").agg(
+        last.alias("last_status"), last_fail.alias("last_failure"), last_refund.alias("last_refund")
+    )
+
+
+def settled_payments(folded: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Final state of every payment touched by an applied event, with its order's final status."""
+    refunded_orders = folded.where(F.col("last_refund").isNotNull()).select("order_id").distinct().withColumn(
+        "order_refunded", F.lit(True)
+    )
+    p = payments.select(
+        F.col("id").alias("payment_id"), F.col("failure_message").alias("stored_message"),
+        F.col("refund_amount_eur").alias("stored_refund"),
+    )
+    o = orders.select(
+        F.col("id").alias("order_id"), F.col("status").alias("stored_order_status"), F.lit(True).alias("order_known")
+    )
+    return (
+        folded.join(p, "payment_id", "left")
+        .join(o, "order_id", "left")
+        .join(refunded_orders, "order_id", "left")
+        .select(
+            "payment_id", "order_id", F.col("last_status.v").alias("status"),
+            F.coalesce(F.col("last_failure.v"), F.col("stored_message")).alias("failure_message"),
+            F.when(F.col("last_refund").isNotNull(), F.col("last_refund.v")).otherwise(F.col("stored_refund")).alias(
+                "refund_amount_eur"
+            ),
+            F.when(F.col("order_known") & F.col("order_refunded"), F.lit("refunded"))
+            .otherwise(F.col("stored_order_status"))
+            .alias("order_status"),
+        )
+    )
+
+
+def webhook_settlement(events: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Batch settlement of payments and orders from the whole delivery log."""
+    parsed = parse_events(events)
+    return settled_payments(settle_per_payment(settlement_changes(parsed, payments)), payments, orders)
+
+
+def apply_settlement(payments: DataFrame, orders: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments and orders tables with settled values written in."""
+    s = settled.select(
+        F.col("payment_id").alias("id"), F.col("status").alias("_status"), F.col("failure_message").alias("_msg"),
+        F.col("refund_amount_eur").alias("_refund"),
+    )
+    p = payments.join(s, "id", "left").select(
+        *[
+            F.coalesce("_status", "status").alias("status") if c == "status"
+            else F.coalesce("_msg", "failure_message").alias("failure_message") if c == "failure_message"
+            else F.coalesce("_refund", "refund_amount_eur").alias("refund_amount_eur") if c == "refund_amount_eur"
+            else F.col(c)
+            for c in payments.columns
+        ]
+    )
+    refunded = settled.where(F.col("order_status") == "refunded").select(F.col("order_id").alias("id")).distinct()
+    o = orders.join(refunded.withColumn("_refunded", F.lit(True)), "id", "left").select(
+        *[
+            F.when(F.col("_refunded"), F.lit("refunded")).otherwise(F.col("status")).alias("status") if c == "status"
+            else F.col(c)
+            for c in orders.columns
+        ]
+    )
+    return p, o
