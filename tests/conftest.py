@@ -30,3 +30,26 @@ def duck01(sf01):
     from tests.oracle import duck
 
     return duck(sf01)
+
+
+_DUCKS: dict = {}
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_root(request):
+    """The table folders every reference-SQL comparison runs on: a regular scale and the odd tables."""
+    from tests.oracle import data_dir
+
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="session")
+def duck_of():
+    from tests.oracle import duck
+
+    def get(root):
+        if root not in _DUCKS:
+            _DUCKS[root] = duck(root)
+        return _DUCKS[root]
+
+    return get

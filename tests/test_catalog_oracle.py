@@ -11,9 +11,9 @@ NAMES = ["products_with_main_image", "product_detail", "product_gallery", "categ
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf01, duck01, name):
-    df = getattr(catalog, name)(spark, sf01)
+def test_matches_reference_sql(spark, data_root, duck_of, name):
+    df = getattr(catalog, name)(spark, data_root)
     got = spark_rows(df)
     assert got, "expected rows"
-    want = duck_rows(duck01, sql.text(name), df.columns)
+    want = duck_rows(duck_of(data_root), sql.text(name), df.columns)
     assert_same(got, want)

@@ -13,8 +13,8 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf01, duck01, name):
-    df = getattr(reports, name)(spark, sf01)
+def test_matches_reference_sql(spark, data_root, duck_of, name):
+    df = getattr(reports, name)(spark, data_root)
     got = spark_rows(df)
-    want = duck_rows(duck01, sql.text(name), df.columns)
+    want = duck_rows(duck_of(data_root), sql.text(name), df.columns)
     assert_same(got, want)

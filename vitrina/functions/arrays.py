@@ -28,3 +28,18 @@ def desc_ts(ts: Column) -> Column:
 def nulls_last(c: Column) -> list[Column]:
     """Two ascending keys that put NULLs of ``c`` last."""
     return [c.isNull(), c]
+
+
+def asc_key(c: Column) -> list[Column]:
+    """Ascending keys with NULLs last."""
+    return [c.isNull(), c]
+
+
+def desc_ts_key(ts: Column) -> list[Column]:
+    """Newest-first keys for a timestamp with NULLs last."""
+    return [ts.isNull(), desc_ts(ts)]
+
+
+def desc_num_key(c: Column) -> list[Column]:
+    """Largest-first keys for a number with NULLs last."""
+    return [c.isNull(), -c]

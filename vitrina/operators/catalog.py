@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.arrays import desc_ts, ordered_list
+from vitrina.functions.arrays import desc_ts_key, ordered_list
 
 # Stock bands shown on product pages, checked in this order: exactly 0, at most
 # 3 (negative stock too), at most 10, otherwise (NULL stock included).
@@ -214,7 +214,7 @@ def catalog_sort_keys(sort: str) -> list[Column]:
         return [-F.col("price_eur"), F.col("product_id")]
     if sort == "name_asc":
         return [F.col("name").isNull(), F.col("name"), F.col("product_id")]
-    return [F.col("created_at").isNull(), desc_ts(F.col("created_at")), F.col("product_id")]
+    return desc_ts_key(F.col("created_at")) + [F.col("product_id")]
 
 
 def catalog_listing(

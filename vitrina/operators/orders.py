@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.arrays import desc_ts, ordered_list
+from vitrina.functions.arrays import desc_ts_key, ordered_list
 from vitrina.functions.text import EMAIL_SHAPE, trim_ws
 from vitrina.functions.time import SHOP_ZONE, instant, local_date
 
@@ -161,13 +161,13 @@ def orders_page(
         F.col("id").alias("order_id"), "user_id", "status", "total_eur", "currency", "created_at", "ship_first_name",
         "ship_last_name", "ship_country", "tracking_number", "guest_email",
     )
-    head = o.orderBy(F.col("created_at").desc(), F.col("order_id").desc()).limit(offset + limit)
+    head = o.orderBy(F.col("created_at").desc_nulls_last(), F.col("order_id").desc()).limit(offset + limit)
     p = payments.select("order_id", F.col("id").alias("payment_id"), F.col("status").alias("payment_status"))
     rows = (
         head.join(p.join(head.select("order_id"), "order_id", "left_semi"), "order_id", "left")
         .join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id", "left")
     )
-    keys = [desc_ts(F.col("created_at")), -F.col("order_id"), F.col("payment_id").isNotNull(), F.col("payment_id")]
+    keys = desc_ts_key(F.col("created_at")) + [-F.col("order_id"), F.col("payment_id").isNotNull(), F.col("payment_id")]
     fields = [
         "order_id", "payment_id", "status", "total_eur", "currency", "created_at", "ship_first_name", "ship_last_name",
         "ship_country", "tracking_number", "email", "guest_email", "payment_status",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.arrays import desc_ts
+from vitrina.functions.arrays import asc_key, desc_num_key, desc_ts_key
 from vitrina.functions.money import is_revenue, mean_half_up
 from vitrina.functions.ranking import global_rank
 from vitrina.functions.time import instant
@@ -74,16 +74,16 @@ def apply_rating_refresh(products: DataFrame, refreshed: DataFrame) -> DataFrame
 
 
 def review_sort_keys(sort: str, tie_newest_first: bool = False) -> list[Column]:
-    """Ascending keys for a review order; ties end with the review id."""
-    created_desc = desc_ts(F.col("created_at"))
+    """Ascending keys for a review order (NULL values last); ties end with the review id."""
+    created_desc = desc_ts_key(F.col("created_at"))
     if sort == "oldest":
-        keys = [F.unix_micros("created_at")]
+        keys = asc_key(F.col("created_at"))
     elif sort == "rating_asc":
-        keys = [F.col("rating")] + ([created_desc] if tie_newest_first else [])
+        keys = asc_key(F.col("rating")) + (created_desc if tie_newest_first else [])
     elif sort == "rating_desc":
-        keys = [-F.col("rating")] + ([created_desc] if tie_newest_first else [])
+        keys = desc_num_key(F.col("rating")) + (created_desc if tie_newest_first else [])
     else:
-        keys = [created_desc]
+        keys = created_desc
     return keys + [F.col("review_id")]
 
 

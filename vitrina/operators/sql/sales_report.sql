@@ -25,7 +25,7 @@ ticket AS (
 SELECT 30 AS period_days,
   (SELECT coalesce(list({'day': day, 'orders': orders, 'revenue': revenue} ORDER BY day), []) FROM daily) AS daily,
   (SELECT t FROM ticket) AS average_ticket,
-  (SELECT coalesce(list({'status': status, 'orders': orders} ORDER BY orders DESC, status), []) FROM mix) AS status_mix,
+  (SELECT coalesce(list({'status': status, 'orders': orders} ORDER BY orders DESC, status NULLS LAST), []) FROM mix) AS status_mix,
   (SELECT coalesce(list({'product_id': product_id, 'name': name, 'units_sold': units_sold, 'revenue': revenue}
           ORDER BY units_sold DESC, product_id), []) FROM top) AS top_products,
   (SELECT n FROM prev) AS previous_orders,
