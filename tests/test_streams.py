@@ -102,3 +102,58 @@ def test_webhook_settlement_stream_equals_batch_in_any_order(spark, sf01, tmp_pa
     assert quarantined == invalid > 0
     audit = settlement.audit_log(spark, folder)
     assert audit.count() == audit.select("event_id").distinct().count()
+
+
+def test_rate_limit_stream_equals_batch_with_restart_and_late_rows(spark, sf01, tmp_path):
+    from vitrina.operators.traffic import rate_limit_audit
+    from vitrina.streaming import rate_limits
+
+    log = read_table(spark, sf01, "request_log")
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    landing.mkdir()
+    # Newest rows first, then the oldest (late), then a repeat of every seventh request.
+    cut = log.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
+    parts = [F.unix_micros("ts") >= cut, F.unix_micros("ts") < cut, F.pmod(F.col("request_id"), F.lit(7)) == 0]
+    _land(log, str(staging), parts)
+    chunks = sorted(staging.iterdir())
+    folder = str(tmp_path / "rl")
+    for step in (chunks[:1], chunks[1:]):
+        for c in step:
+            for f in c.glob("*.parquet"):
+                os.link(f, landing / f"{c.name}-{f.name}")
+        stream = folder_stream(spark, str(landing), "request_log", max_files_per_trigger=1)
+        result = rate_limits.run_rate_limit_audit(spark, stream, folder)
+    want = rate_limit_audit(log)
+    assert_same(spark_rows(result), spark_rows(want.select(*result.columns)))
+
+
+def test_abandonment_stream_equals_batch_twin(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from vitrina.streaming import abandonment
+
+    t0 = dt.datetime(2026, 1, 1)
+    h = lambda n: t0 + dt.timedelta(hours=n)
+    rows = [
+        (1, "status", "pending", h(0), 0), (1, "checkout_started", None, h(1), 1),  # still pending at 3h: alert
+        (2, "status", "pending", h(0), 0), (2, "checkout_started", None, h(1), 1), (2, "status", "paid", h(2), 2),
+        (3, "status", "pending", h(0), 0), (3, "checkout_started", None, h(2), 1), (3, "checkout_started", None, h(1), 2),
+        (3, "status", "paid", h(3.5), 3),  # earliest start counts: deadline 3h, paid later: alert
+        (4, "status", "pending", h(0), 0),  # never started: no alert
+        (5, "checkout_started", None, h(1), 1), (5, "status", "paid", h(2), 2), (5, "status", "pending", h(0), 0),
+        (6, "status", "pending", h(0), 0), (6, "checkout_started", None, h(20), 1),  # decided in the second file
+        (9, "status", "pending", h(40), 0),  # advances the watermark
+    ]
+    schema = "order_id long, kind string, status string, ts timestamp, seq long"
+    landing = tmp_path / "events"
+    spark.createDataFrame(rows[:12], schema).coalesce(1).write.parquet(str(landing / "a"))
+    folder = str(tmp_path / "ab")
+    src = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(landing))
+    abandonment.run_abandonment_alerts(spark, src, folder)
+    spark.createDataFrame(rows[12:], schema).coalesce(1).write.parquet(str(landing / "b"))
+    src = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(landing))
+    got = abandonment.run_abandonment_alerts(spark, src, folder)
+    events = spark.createDataFrame(rows, schema)
+    want = abandonment.abandonment_alerts_batch(events, "2026-01-02 15:00:00")
+    assert sorted(r["order_id"] for r in got.collect()) == [1, 3, 6]
+    assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))

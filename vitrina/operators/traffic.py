@@ -200,6 +200,25 @@ def split_window(path: Column) -> Column:
     return w
 
 
+def cut_pieces(hits: DataFrame) -> DataFrame:
+    """Adds ``piece``: hits of a (path, client) key are cut wherever the gap reaches the longest window.
+
+    ``hits`` has request_id, ts_us, method, path and client, one row per request.
+    """
+    key = Window.partitionBy("path", "client").orderBy("ts_us", "request_id")
+    gap = F.col("ts_us") - F.lag("ts_us").over(key)
+    starts = F.when(gap.isNull() | (gap >= split_window(F.col("path")).cast("long") * F.lit(_US)), 1).otherwise(0)
+    return hits.withColumn("piece", F.sum(starts).over(key.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def replay_pieces(pieces: DataFrame) -> DataFrame:
+    """Denials of the given pieces: each piece is replayed by a sequential scan of its sorted partition."""
+    ordered = pieces.repartition("path", "client", "piece").sortWithinPartitions(
+        "path", "client", "piece", "ts_us", "request_id"
+    )
+    return ordered.mapInPandas(_replay_sorted_partition, DENIAL_SCHEMA)
+
+
 def rate_limit_audit(log: DataFrame) -> DataFrame:
     """Every request the shop's rate limits would refuse, with its policy, hit number and retry wait.
 
@@ -207,18 +226,11 @@ def rate_limit_audit(log: DataFrame) -> DataFrame:
     the previous one.  A gap of at least the longest window between two hits of
     a key always starts fresh windows, so the hits are cut at such gaps into
     pieces that are replayed independently by a sequential scan of sorted
-    partitions (``mapInPandas``); the native
-    plan does the dedup, client extraction and gap detection.
+    partitions (``mapInPandas``); the native plan does the dedup, client
+    extraction and gap detection.
     """
     hits = unique_requests(log).select(
         "request_id", F.unix_micros("ts").alias("ts_us"), "method", "path",
         client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
     )
-    key = Window.partitionBy("path", "client").orderBy("ts_us", "request_id")
-    gap = F.col("ts_us") - F.lag("ts_us").over(key)
-    starts = F.when(gap.isNull() | (gap >= split_window(F.col("path")).cast("long") * F.lit(_US)), 1).otherwise(0)
-    pieces = hits.withColumn("piece", F.sum(starts).over(key.rowsBetween(Window.unboundedPreceding, 0)))
-    ordered = pieces.repartition("path", "client", "piece").sortWithinPartitions(
-        "path", "client", "piece", "ts_us", "request_id"
-    )
-    return ordered.mapInPandas(_replay_sorted_partition, DENIAL_SCHEMA)
+    return replay_pieces(cut_pieces(hits))
