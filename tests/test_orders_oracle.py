@@ -7,7 +7,7 @@ from vitrina.operators import sql
 from vitrina.plans import orders
 
 NAMES = ["order_history", "order_receipts", "orders_page", "validate_shipping_addresses", "abandoned_cart_run",
-         "order_confirmations"]
+         "order_confirmations", "order_documents"]
 
 
 @pytest.mark.parametrize("name", NAMES)

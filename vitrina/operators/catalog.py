@@ -263,3 +263,27 @@ def catalog_listing(
         "category_slug", F.col("image_url").alias("main_image_url"), "variants", "total",
         F.ceil(F.col("total") / F.lit(limit)).cast("int").alias("pages"),
     )
+
+
+def stock_status_view(products: DataFrame) -> DataFrame:
+    """Active products with their stock band and whether the page shows the count (1 to 10 units)."""
+    return products.where(F.col("is_active")).select(
+        F.col("id").alias("product_id"), "name", "slug", "stock",
+        stock_status(F.col("stock")).alias("stock_status"), show_stock_count(F.col("stock")).alias("show_stock_count"),
+    )
+
+
+# Keywords of product names, most specific first, that pick a stock picture when a product has no image.
+FALLBACK_IMAGE_KEYWORDS = (
+    "anillo sello oval", "anillo medio dedo", "anillo", "collar cadena anchor", "collar luna creciente", "collar",
+    "pulsera", "pendiente",
+)
+
+
+def fallback_image_key(name: Column) -> Column:
+    """The first keyword contained in the lower-cased name, else 'default'."""
+    n = F.lower(F.coalesce(name, F.lit("")))
+    out = None
+    for k in FALLBACK_IMAGE_KEYWORDS:
+        out = F.when(n.contains(k), k) if out is None else out.when(n.contains(k), k)
+    return out.otherwise("default")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.arrays import desc_ts_key, ordered_list
 from vitrina.functions.text import EMAIL_SHAPE, trim_ws
 from vitrina.functions.time import SHOP_ZONE, instant, local_date
+from vitrina.operators.outbox import notification_outbox
 
 # Status labels on the customer's account page; other values show as stored.
 STATUS_LABELS = (
@@ -239,8 +240,7 @@ def abandoned_orders(
         F.col("id").alias("order_id"), "user_id", "guest_email", "ship_first_name", "total_eur", "subtotal_eur",
         "shipping_eur", "checkout_started_at",
     )
-    if sent_log is not None:
-        cand = cand.join(sent_log.select("order_id"), "order_id", "left_anti")
+    cand = notification_outbox(cand, sent_log, ["order_id"])
     cand = cand.join(
         accounts.select(F.col("id").alias("user_id"), "email", "first_name"), "user_id", "left"
     ).select(
@@ -293,8 +293,7 @@ def order_confirmations(
         F.col("id").alias("order_id"), "user_id", "guest_email", "total_eur", "shipping_eur", "discount_eur",
         "created_at",
     ).join(per_order, "order_id")
-    if sent_log is not None:
-        o = o.join(sent_log.select("order_id"), "order_id", "left_anti")
+    o = notification_outbox(o, sent_log, ["order_id"])
     o = o.join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id", "left").select(
         "order_id", "event_id", F.coalesce("email", "guest_email").alias("email"), "total_eur", "shipping_eur",
         "discount_eur", "created_at",
@@ -342,3 +341,72 @@ def visible_orders(
     )
     refused = r.where(~F.col("allowed")).select("request_id", "requester_id", "order_id", F.lit("not_found").alias("reason"))
     return answered.unionByName(refused, allowMissingColumns=True)
+
+
+# Contact-form topics and the labels shown for them; an unknown topic is shown as sent.
+CONTACT_TOPICS = (
+    ("pedido", "Consulta sobre mi pedido"),
+    ("devolucion", "Devolución o cambio"),
+    ("talla", "Consulta de talla / medida"),
+    ("producto", "Información sobre un producto"),
+    ("personalizado", "Pieza personalizada"),
+    ("mayorista", "Venta al por mayor"),
+    ("otro", "Otro"),
+)
+
+
+def validate_contact_messages(messages: DataFrame) -> DataFrame:
+    """Contact-form records (message_id, nombre, email, asunto, mensaje) split into valid and rejected.
+
+    Every field is required (empty counts as missing), then the e-mail must
+    have the shape ``x@y.z``; the topic code is mapped to its label.
+    """
+    fields = ("nombre", "email", "asunto", "mensaje")
+    missing = None
+    for f in fields:
+        c = F.col(f).isNull() | (F.col(f) == "")
+        missing = c if missing is None else missing | c
+    reason = F.when(missing, "missing_field").when(~F.col("email").rlike(EMAIL_SHAPE), "invalid_email")
+    labels = F.create_map(*[x for code, label in CONTACT_TOPICS for x in (F.lit(code), F.lit(label))])
+    return messages.select(
+        "message_id", reason.isNull().alias("valid"), reason.alias("reason"),
+        F.coalesce(F.try_element_at(labels, F.col("asunto")), F.col("asunto")).alias("topic_label"),
+    )
+
+
+def order_documents(
+    orders: DataFrame, accounts: DataFrame, payments: DataFrame, lines: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The admin order detail of every order: buyer, payment fields and lines in creation order.
+
+    Each line carries the product's current name, slug and active flag next to
+    the name copied at purchase.  An order with several payments appears once
+    per payment, as the admin page lists it.
+    """
+    cur = products.select(
+        F.col("id").alias("product_id"), F.col("name").alias("current_name"), F.col("slug").alias("product_slug"),
+        F.col("is_active").alias("product_active"),
+    )
+    per_order = (
+        lines.join(cur, "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            ordered_list(
+                [F.col("created_at").isNull(), F.col("created_at"), F.col("id")],
+                F.struct(
+                    F.col("id").alias("line_id"), "product_id", "product_variant_id", "product_name", "variant_name",
+                    "unit_price_eur", "quantity", "subtotal_eur", "current_name", "product_slug", "product_active",
+                ),
+            ).alias("lines")
+        )
+    )
+    o = orders.select(
+        F.col("id").alias("order_id"), "user_id", "status", "subtotal_eur", "shipping_eur", "discount_eur", "total_eur",
+        "currency", "created_at", "tracking_number", "guest_email",
+    )
+    buyers = accounts.select(F.col("id").alias("user_id"), "email", "first_name", "last_name")
+    pays = payments.select(
+        "order_id", F.col("id").alias("payment_id"), F.col("status").alias("payment_status"), "payment_method",
+        "card_brand", "card_last4",
+    )
+    return with_lines(o.join(buyers, "user_id", "left").join(pays, "order_id", "left"), per_order)

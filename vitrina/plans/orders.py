@@ -34,6 +34,12 @@ def orders_page(spark: SparkSession, root: str, status: str | None = "pending",
     return orders.orders_page(t.shop_orders, t.accounts, t.payments, status=status, page=page, limit=limit)
 
 
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Admin order detail of every order: buyer, payment and lines with the products' current names."""
+    t = shop(spark, root)
+    return orders.order_documents(t.shop_orders, t.accounts, t.payments, t.order_lines, t.products)
+
+
 def validate_shipping_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Every order's shipping record checked against the checkout form rules."""
     t = shop(spark, root)

@@ -93,14 +93,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed streaming scan of a folder (or file glob) holding Parquet rows of ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 class Shop:
     """Lazy, attribute-style access to the shop tables under one root folder.
 
@@ -119,3 +111,39 @@ class Shop:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+# Column defaults of the shop schema, applied to rows written before a column existed.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "categories": {"sort_order": 0},
+    "products": {"stock": 0, "is_active": True, "is_featured": False, "purity": "925", "review_count": 0, "rating_avg": 0},
+    "product_variants": {"stock": 0, "price_extra": 0, "sort_order": 0},
+    "product_images": {"position": 0},
+    "accounts": {"role": "customer", "email_verified": False},
+    "shop_orders": {"status": "pending", "shipping_eur": 0, "tax_eur": 0, "discount_eur": 0, "currency": "EUR",
+                    "exchange_rate": 1},
+    "payments": {"status": "pending"},
+    "coupons": {"min_order_eur": 0, "max_uses_per_user": 1, "uses_count": 0, "is_active": True},
+    "product_reviews": {"is_verified": False, "is_approved": True},
+}
+
+
+def conform_schema(df: DataFrame, name: str) -> DataFrame:
+    """Brings rows of an older layout to the declared schema of table ``name``.
+
+    A missing column gets its default (NULL when it has none); an existing
+    column is cast to its declared type and its NULLs stay NULL.  Extra
+    columns are dropped.  Several layouts conformed this way can be combined
+    with ``unionByName``.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name in present:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            default = DEFAULTS.get(name, {}).get(f.name)
+            cols.append(F.lit(default).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
