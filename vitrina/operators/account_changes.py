@@ -158,11 +158,17 @@ def apply_favorites(favorites: DataFrame, changes: DataFrame, products: DataFram
 
 
 def favorite_products(favorites: DataFrame, products: DataFrame, categories: DataFrame, images: DataFrame) -> DataFrame:
-    """Each user's favourites, newest first, inactive products included, with the primary image and the id list.
-
-    The primary image is the one flagged primary, else the one at position 0
-    (legacy rows: sort order 0), smallest id first.
+    """Each user's favourites, newest first, inactive products included, with the primary image.
+
+    One row per (user, favourite) with its 1-based ``position`` in the user's
+    list, so a user with a very long list never becomes one huge row; the bare
+    id list is the ``product_id`` column in position order.  The primary image
+    is the one flagged primary, else the one at position 0 (legacy rows: sort
+    order 0), smallest id first; without one the product name picks a stock
+    picture keyword.
     """
+    from vitrina.operators.catalog import fallback_image_key
+
     pos = F.coalesce("position", "sort_order")
     prim = images.withColumn("_is_primary", F.coalesce(F.col("is_primary"), pos == 0)).where("_is_primary")
     primary = prim.groupBy("product_id").agg(F.min_by("url", F.col("id")).alias("image_url"))
@@ -170,13 +176,12 @@ def favorite_products(favorites: DataFrame, products: DataFrame, categories: Dat
         F.col("id").alias("product_id"), "name", "slug", "price_eur", "is_active", "category_id"
     ).join(categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id", "left")
     j = favorites.join(p, "product_id").join(primary, "product_id", "left")
-    item = F.struct("product_id", "name", "slug", "price_eur", "is_active", "category_name", "image_url",
-                    F.col("created_at").alias("added_at"))
-    key = F.struct(F.col("created_at").isNull(), -F.unix_micros("created_at"), F.col("product_id"))
-    return j.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(key.alias("k"), item.alias("v")))).alias("_s")).select(
-        "user_id",
-        F.transform("_s", lambda x: x["v"]).alias("favorites"),
-        F.transform("_s", lambda x: x["v"]["product_id"]).alias("product_ids"),
+    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("product_id"))
+    return j.select(
+        "user_id", F.row_number().over(w).alias("position"), "product_id", "name", "slug", "price_eur", "is_active",
+        "category_name", "image_url",
+        F.when(F.col("image_url").isNull(), fallback_image_key(F.col("name"))).alias("fallback_image"),
+        F.col("created_at").alias("added_at"),
     )
 
 

@@ -200,15 +200,36 @@ def split_window(path: Column) -> Column:
     return w
 
 
-def cut_pieces(hits: DataFrame) -> DataFrame:
+def cut_pieces(hits: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Adds ``piece``: hits of a (path, client) key are cut wherever the gap reaches the longest window.
 
-    ``hits`` has request_id, ts_us, method, path and client, one row per request.
+    ``hits`` has request_id, ts_us, method, path and client, one row per
+    request.  Gaps are found inside (key, time bucket) groups, so one busy key
+    is spread over as many tasks as it has buckets; each bucket's first hit
+    takes its predecessor from a small per-bucket table (the last hit of the
+    key's previous bucket), and piece numbers are offset by the starts counted
+    in earlier buckets of the key.
     """
-    key = Window.partitionBy("path", "client").orderBy("ts_us", "request_id")
-    gap = F.col("ts_us") - F.lag("ts_us").over(key)
-    starts = F.when(gap.isNull() | (gap >= split_window(F.col("path")).cast("long") * F.lit(_US)), 1).otherwise(0)
-    return hits.withColumn("piece", F.sum(starts).over(key.rowsBetween(Window.unboundedPreceding, 0)))
+    key = ["path", "client"]
+    b = hits.withColumn("_bucket", F.floor(F.col("ts_us") / F.lit(bucket_seconds * _US)).cast("long"))
+    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("ts_us", "request_id")
+    per_bucket_order = Window.partitionBy(*key).orderBy("_bucket")
+    last = b.groupBy(*key, "_bucket").agg(F.max("ts_us").alias("_last"))
+    prev_last = last.select(*key, "_bucket", F.lag("_last").over(per_bucket_order).alias("_prev_bucket_last"))
+    b = b.join(prev_last, [*key, "_bucket"])
+    prev = F.coalesce(F.lag("ts_us").over(in_bucket), F.col("_prev_bucket_last"))
+    gap = F.col("ts_us") - prev
+    limit = split_window(F.col("path")).cast("long") * F.lit(_US)
+    b = b.withColumn("_start", F.when(gap.isNull() | (gap >= limit), 1).otherwise(0))
+    b = b.withColumn("_local", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = b.groupBy(*key, "_bucket").agg(F.sum("_start").alias("_n"))
+    offsets = counts.select(
+        *key, "_bucket",
+        F.coalesce(F.sum("_n").over(per_bucket_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    return b.join(offsets, [*key, "_bucket"]).select(
+        *[c for c in hits.columns], (F.col("_off") + F.col("_local")).cast("long").alias("piece")
+    )
 
 
 def replay_pieces(pieces: DataFrame) -> DataFrame:
