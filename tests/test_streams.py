@@ -157,3 +157,35 @@ def test_abandonment_stream_equals_batch_twin(spark, sf01, tmp_path):
     want = abandonment.abandonment_alerts_batch(events, "2026-01-02 15:00:00")
     assert sorted(r["order_id"] for r in got.collect()) == [1, 3, 6]
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+def test_restock_stream_equals_batch(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tests.test_changes import frame
+    from vitrina.operators.account_changes import restock_alerts
+    from vitrina.streaming import restock
+
+    t0 = dt.datetime(2026, 1, 1)
+    products = frame(spark, "products", [
+        {"id": 1, "name": "a", "slug": "a", "price_eur": D("1"), "stock": 0},
+        {"id": 2, "name": "b", "slug": "b", "price_eur": D("1"), "stock": -1},
+        {"id": 3, "name": "c", "slug": "c", "price_eur": D("1"), "stock": None},
+    ])
+    alerts = spark.createDataFrame([
+        (1, "a@example.com", t0, None), (1, "late@example.com", t0 + dt.timedelta(days=2), None),
+        (2, "b@example.com", t0, None), (3, "c@example.com", t0, None),
+    ], "product_id long, email string, created_at timestamp, notified_at timestamp")
+    rows = [(1, 1, t0 + dt.timedelta(days=1), 5), (2, 1, t0 + dt.timedelta(days=1), 5), (3, 1, t0 + dt.timedelta(days=1), 2),
+            (1, 2, t0 + dt.timedelta(days=3), 0), (1, 3, t0 + dt.timedelta(days=4), 2), (3, 2, t0 + dt.timedelta(days=5), 0)]
+    schema = "product_id long, seq long, ts timestamp, stock int"
+    landing = tmp_path / "changes"
+    spark.createDataFrame(rows[:3], schema).coalesce(1).write.parquet(str(landing / "a"))
+    folder = str(tmp_path / "rs")
+    src = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(landing))
+    restock.run_restock_notices(spark, src(), products, alerts, folder)
+    spark.createDataFrame(rows[3:], schema).coalesce(1).write.parquet(str(landing / "b"))
+    got = restock.run_restock_notices(spark, src(), products, alerts, folder)
+    want = restock_alerts(spark.createDataFrame(rows, schema), products, alerts)
+    assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
