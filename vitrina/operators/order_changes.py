@@ -90,7 +90,7 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     type_ok = F.col("discount_type").isin(*DISCOUNT_TYPES)
     first_per_code = creates.where(type_ok).groupBy("code").agg(F.min("seq").alias("_first"))
     taken = coupons.select(F.upper("code").alias("code"), F.lit(True).alias("_taken"))
-    judged = (
+    create_checks = (
         creates.join(first_per_code, "code", "left")
         .join(taken, "code", "left")
         .withColumn(
@@ -101,13 +101,13 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
             .otherwise("created"),
         )
     )
-    created = judged.where(F.col("outcome") == "created").select(
+    created = create_checks.where(F.col("outcome") == "created").select(
         F.col("new_id").alias("id"), "code", *COUPON_RULE_FIELDS, F.lit(0).alias("uses_count"),
         F.col("ts").alias("created_at"),
     )
     updates = norm.where((F.col("op") == "update") & F.col("discount_type").isin(*DISCOUNT_TYPES))
     existing_ids = coupons.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_exists"))
-    upd_judged = norm.where(F.col("op") == "update").join(existing_ids, "coupon_id", "left").withColumn(
+    update_checks = norm.where(F.col("op") == "update").join(existing_ids, "coupon_id", "left").withColumn(
         "outcome",
         F.when(F.col("_exists").isNull(), "not_found")
         .when(~F.coalesce(F.col("discount_type").isin(*DISCOUNT_TYPES), F.lit(False)), "invalid_type")
@@ -125,8 +125,8 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
         ]
     )
     nxt = updated.unionByName(created.select(*[F.col(c).cast(coupons.schema[c].dataType).alias(c) for c in cols]))
-    outcomes = judged.select("seq", "op", F.col("new_id").alias("coupon_id"), "code", "outcome").unionByName(
-        upd_judged.select("seq", "op", "coupon_id", "code", "outcome")
+    outcomes = create_checks.select("seq", "op", F.col("new_id").alias("coupon_id"), "code", "outcome").unionByName(
+        update_checks.select("seq", "op", "coupon_id", "code", "outcome")
     )
     return nxt, outcomes
 

@@ -159,7 +159,7 @@ def verified_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame) ->
     )
 
 
-def reviewer_pairs(reviews: DataFrame) -> DataFrame:
+def review_author_pairs(reviews: DataFrame) -> DataFrame:
     """Distinct (user_id, product_id) of reviews with both set."""
     return reviews.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "user_id", "product_id"

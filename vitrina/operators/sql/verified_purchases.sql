@@ -1,4 +1,4 @@
--- Whether each reviewer bought the reviewed product in a revenue order, and the smallest such order.
+-- Whether each review author bought the reviewed product in a revenue order, and the smallest such order.
 WITH pairs AS (SELECT DISTINCT user_id, product_id FROM product_reviews WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
 b AS (
   SELECT o.user_id, l.product_id, min(o.id) AS order_id FROM order_lines l JOIN shop_orders o ON o.id = l.order_id

@@ -44,9 +44,9 @@ def moderation_queue(spark: SparkSession, root: str, approved: bool | None = Fal
 
 
 def verified_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase check of every reviewer and reviewed product."""
+    """Purchase check of every review author and reviewed product."""
     t = shop(spark, root)
-    return reviews.verified_purchases(reviews.reviewer_pairs(t.product_reviews), t.shop_orders, t.order_lines)
+    return reviews.verified_purchases(reviews.review_author_pairs(t.product_reviews), t.shop_orders, t.order_lines)
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
