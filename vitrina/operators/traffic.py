@@ -39,6 +39,19 @@ def unique_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
+def unique_hits(log: DataFrame) -> DataFrame:
+    """(request_id, ts_us, method, path, client) once per request.
+
+    Repeated shipments are identical rows, so a hash ``distinct`` over the
+    projected columns removes them without the sort-based first-value
+    aggregate a keyed dedup would need.
+    """
+    return log.select(
+        "request_id", F.unix_micros("ts").alias("ts_us"), "method", "path",
+        client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
+    ).distinct()
+
+
 def route_of(path: Column) -> Column:
     """Path without a trailing '/', with product and review pages grouped into one route each."""
     p = F.regexp_replace(path, "/$", "")
@@ -73,7 +86,7 @@ def distinct_clients_by_day_approx(log: DataFrame, rsd: float = 0.01) -> DataFra
 
 def top_clients(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` clients with the most distinct requests, heaviest first (ties by client)."""
-    counts = unique_requests(with_client(log).select("request_id", "client")).groupBy("client").agg(
+    counts = with_client(log).select("request_id", "client").distinct().groupBy("client").agg(
         F.count(F.lit(1)).alias("requests_approx")
     )
     return counts.orderBy(F.col("requests_approx").desc(), F.col("client").asc()).limit(k)
@@ -232,6 +245,30 @@ def cut_pieces(hits: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     )
 
 
+def route_max(path: Column) -> Column:
+    """Hits allowed per window by the route policy of ``path`` (NULL when the path has none)."""
+    out = None
+    for p, _, _, m in ROUTE_POLICIES:
+        out = F.when(path == p, F.lit(m)) if out is None else out.when(path == p, F.lit(m))
+    return out
+
+
+def contestable(hits: DataFrame) -> DataFrame:
+    """Hits of the (path, client) keys that could be refused at all.
+
+    A key with no more hits in total than the general limit, and no more POST
+    hits than its route limit, can never exceed either in any window, so its
+    hits need no replay.  The counts are one cheap aggregate per key.
+    """
+    counts = hits.groupBy("path", "client").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("method") == "POST", 1)).alias("_posts")
+    )
+    keys = counts.where(
+        (F.col("_n") > GENERAL_POLICY[2]) | F.coalesce(F.col("_posts") > route_max(F.col("path")), F.lit(False))
+    ).select("path", "client")
+    return hits.join(keys, ["path", "client"], "left_semi")
+
+
 def replay_pieces(pieces: DataFrame) -> DataFrame:
     """Denials of the given pieces: each piece is replayed by a sequential scan of its sorted partition."""
     ordered = pieces.repartition("path", "client", "piece").sortWithinPartitions(
@@ -248,10 +285,10 @@ def rate_limit_audit(log: DataFrame) -> DataFrame:
     a key always starts fresh windows, so the hits are cut at such gaps into
     pieces that are replayed independently by a sequential scan of sorted
     partitions (``mapInPandas``); the native plan does the dedup, client
-    extraction and gap detection.
+    extraction and gap detection, and keys too quiet to ever be refused are
+    dropped before any of it.  The hits that remain are checkpointed (to the
+    session's checkpoint folder) because the gap detection reads them several
+    times.
     """
-    hits = unique_requests(log).select(
-        "request_id", F.unix_micros("ts").alias("ts_us"), "method", "path",
-        client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
-    )
+    hits = contestable(unique_hits(log)).checkpoint()
     return replay_pieces(cut_pieces(hits))

@@ -65,7 +65,7 @@ def batch_writer(spark: SparkSession, folder: str):
         )
         stored = read_or_empty(spark, hits_path, HIT_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = new.select("path", "client").distinct()
-        history = stored.join(touched, ["path", "client"], "left_semi").dropDuplicates(["request_id"])
+        history = traffic.contestable(stored.join(touched, ["path", "client"], "left_semi").distinct()).checkpoint()
         cut = traffic.cut_pieces(history)
         fresh = cut.join(new.select("request_id"), "request_id", "left_semi").select("path", "client", "piece").distinct()
         affected = cut.join(fresh, ["path", "client", "piece"], "left_semi")
