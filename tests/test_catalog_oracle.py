@@ -7,7 +7,7 @@ from vitrina.operators import sql
 from vitrina.plans import catalog
 
 NAMES = ["products_with_main_image", "product_detail", "product_gallery", "category_counts", "tag_products",
-         "catalog_listing"]
+         "catalog_listing", "stock_band_summary"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -287,3 +287,18 @@ def fallback_image_key(name: Column) -> Column:
     for k in FALLBACK_IMAGE_KEYWORDS:
         out = F.when(n.contains(k), k) if out is None else out.when(n.contains(k), k)
     return out.otherwise("default")
+
+
+def stock_band_summary(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category (every category, empty ones at zero): active products in each stock band."""
+    bands = [label for label, _ in STOCK_BANDS] + [STOCK_AVAILABLE]
+    band = stock_status(F.col("stock"))
+    counts = (
+        products.where(F.col("is_active") & F.col("category_id").isNotNull())
+        .groupBy("category_id")
+        .agg(*[F.count(F.when(band == b, 1)).alias(b) for b in bands],
+             F.count(F.when(show_stock_count(F.col("stock")), 1)).alias("showing_count"))
+    )
+    return categories.select(F.col("id").alias("category_id"), "slug").join(counts, "category_id", "left").select(
+        "category_id", "slug", *[F.coalesce(b, F.lit(0).cast("long")).alias(b) for b in bands + ["showing_count"]]
+    )

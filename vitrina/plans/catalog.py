@@ -52,3 +52,9 @@ def catalog_listing(
         t.products, t.categories, t.product_images, t.product_variants,
         category=category, search=search, sort=sort, page=page, limit=limit,
     )
+
+
+def stock_band_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Active products per stock band and category."""
+    t = shop(spark, root)
+    return catalog.stock_band_summary(t.products, t.categories)

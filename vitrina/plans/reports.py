@@ -63,3 +63,14 @@ def guest_order_linking(spark: SparkSession, root: str) -> DataFrame:
     """Guest orders linked to accounts by trimmed, lower-cased e-mail."""
     t = shop(spark, root)
     return sales.guest_order_linking(t.shop_orders, t.accounts)
+
+
+def checkout_funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts started per day and how many converted, wait or were lost."""
+    return sales.checkout_funnel_by_day(shop(spark, root).shop_orders)
+
+
+def coupon_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers who used a coupon more often than its per-user limit allows."""
+    t = shop(spark, root)
+    return sales.coupon_limit_breaches(t.shop_orders, t.coupons)
