@@ -171,3 +171,26 @@ def test_mean_half_up_exact(spark):
     df = spark.createDataFrame([(D("10.01"), 2), (D("-10.01"), 2), (D("13"), 3), (D("0"), 0)], "s decimal(20,2), n long")
     got = [r[0] for r in df.select(mean_half_up(F.col("s"), F.col("n"))).collect()]
     assert got == [D("5.01"), D("-5.01"), D("4.33"), None]
+
+
+def test_charge_display_amounts(spark):
+    q, _ = _quote(spark, [(3, "USD", "ten"), (4, "JPY", "TEN"), (12, "XXX", None)],
+                  [(3, 3, 7, None, 1), (4, 4, 7, None, 1), (12, 12, 7, None, 1)])
+    quotes = spark.createDataFrame(list(q.values()))
+    got = {r["cart_id"]: r["display_amount"] for r in pricing.charge_amounts(quotes).collect()}
+    assert got == {3: "81.65", 4: "12338", 12: "84.00"}
+
+
+def test_first_deliveries_skip_logged_events(spark):
+    from vitrina.operators.events import dedup_payment_events
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Webhook payloads are made up for the test; the last one is truncated.
+    rows = [("e1", "charge.refunded", t0, t0 + dt.timedelta(seconds=5), '{"object":{"id":"ch_1","amount_refunded":500}}'),
+            ("e1", "charge.refunded", t0, t0 + dt.timedelta(hours=5), '{"object":{"id":"ch_1","amount_refunded":500}}'),
+            ("e2", "payout.paid", t0, t0 + dt.timedelta(seconds=1), '{"object":{"id":"po_1"}}'),
+            ("e3", "charge.refunded", t0, t0, '{"object":{"id":"ch_')]
+    deliveries = spark.createDataFrame(rows, SCHEMAS["payment_events"])
+    log = spark.createDataFrame([("e2",)], "event_id string")
+    got = {r["event_id"]: r["received_at"] for r in dedup_payment_events(deliveries, log).collect()}
+    assert got == {"e1": t0 + dt.timedelta(seconds=5)}

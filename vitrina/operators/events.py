@@ -55,6 +55,8 @@ def parse_events(events: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.object.id", "string").alias("object_id"),
         F.try_variant_get(v, "$.object.last_payment_error.message", "string").alias("error_message"),
         F.try_variant_get(v, "$.object.amount_refunded", "long").alias("amount_refunded"),
+        F.try_variant_get(v, "$.object.amount", "long").alias("amount"),
+        F.upper(F.try_variant_get(v, "$.object.currency", "string")).alias("currency"),
     )
 
 
@@ -69,6 +71,19 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def dedup_payment_events(deliveries: DataFrame, audit_log: DataFrame | None = None) -> DataFrame:
+    """New audit-log rows: the first delivery of each event id not logged before, unknown types included.
+
+    ``deliveries`` are raw webhook rows; invalid JSON is kept out (see
+    :func:`parse_events`).  The earliest delivery by receive time wins, so a
+    redelivery never replaces it.
+    """
+    first = first_deliveries(parse_events(deliveries))
+    if audit_log is None:
+        return first
+    return first.join(audit_log.select("event_id").distinct(), "event_id", "left_anti")
+
+
 def settlement_changes(parsed: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment changes implied by valid settling events (repeated deliveries give repeated, identical changes).
 
