@@ -75,3 +75,14 @@ def test_commit_free_orders_writes_every_output(spark, tmp_path):
     n = out["new_orders"].count()
     assert out["new_payments"].count() == n
     assert out["new_order_lines"].select("order_id").distinct().count() <= n
+
+
+def test_mail_lists_send_once_per_log(spark, sf01, tmp_path):
+    log = str(tmp_path / "sent_abandoned")
+    first = orders.abandoned_cart_run(spark, sf01, sent_log=log).count()
+    assert first > 0
+    assert orders.abandoned_cart_run(spark, sf01, sent_log=log).count() == 0
+    assert spark.read.parquet(log).count() == first
+    log2 = str(tmp_path / "sent_confirmations")
+    assert orders.order_confirmations(spark, sf01, sent_log=log2).count() > 0
+    assert orders.order_confirmations(spark, sf01, sent_log=log2).count() == 0
