@@ -33,3 +33,28 @@ def global_rank(df: DataFrame, keys: list[Column], name: str = "rank", partition
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
     )
     return out.drop("_range", "_local", "_offset", *[f"_k{i}" for i in range(len(keys))])
+
+
+def count_before(df: DataFrame, keys: list[str], ts: str, flag: str, name: str, bucket_seconds: int = 86400) -> DataFrame:
+    """Adds ``name``: per row, how many rows of the same ``keys`` with ``flag`` = 1 have a strictly earlier ``ts``.
+
+    Rows are counted inside (keys, time bucket) groups, and each bucket adds
+    the flagged rows of the key's earlier buckets from a small per-bucket
+    table, so one key holding a large share of the rows is spread over as many
+    tasks as it has buckets instead of one window partition.  ``keys`` must not
+    be NULL.
+    """
+    us = F.unix_micros(F.col(ts))
+    b = df.withColumn("_bucket", F.floor(us / F.lit(bucket_seconds * 1_000_000)).cast("long")).withColumn("_us", us)
+    local = F.sum(flag).over(
+        Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.sum(flag).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (
+        b.withColumn("_local", F.coalesce(local, F.lit(0)))
+        .join(offsets, [*keys, "_bucket"])
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_us", "_local", "_off")
+    )
