@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal as D
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import catalog, pricing, traffic
