@@ -19,7 +19,7 @@ def test_matches_reference_sql(spark, data_root, duck_of, name):
     assert_same(got, want)
 
 
-def test_new_intent_orders_match_reference_amounts(spark, sf01, duck01):
-    df = orders.order_confirmation(spark, sf01).drop("order_id")
-    want = duck_rows(duck01, sql.text("order_confirmation_amounts"), df.columns)
+def test_new_intent_orders_match_reference_sql(spark, data_root, duck_of):
+    df = orders.order_confirmation(spark, data_root)
+    want = duck_rows(duck_of(data_root), sql.text("order_confirmation"), df.columns)
     assert_same(spark_rows(df), want)

@@ -1,4 +1,4 @@
--- New paid orders for succeeded intents without a payment row; every column but the new order id.
+-- New paid orders for succeeded intents without a payment row; the order id is derived from the intent id.
 WITH ev AS (
   SELECT json_extract_string(payload, '$.object.id') AS intent_id,
          arg_min(payload, (created_at, event_id)) AS payload
@@ -16,7 +16,7 @@ v AS (
          nullif(md->>'coupon_code', '') AS coupon_code,
          CAST(md->>'items_compact' AS JSON) AS compact, CAST(md->>'items_json' AS JSON) AS legacy
   FROM m)
-SELECT intent_id, 'paid' AS status, CAST(total - shipping + discount AS DECIMAL(12,2)) AS subtotal_eur,
+SELECT intent_id, CAST(('0x' || substr(md5('intent-order#' || intent_id), 1, 15)) AS BIGINT) AS order_id, 'paid' AS status, CAST(total - shipping + discount AS DECIMAL(12,2)) AS subtotal_eur,
        shipping AS shipping_eur, discount AS discount_eur, total AS total_eur, currency, rate AS exchange_rate,
        CAST(round(total * rate, 2) AS DECIMAL(12,2)) AS total_customer_currency, CAST(coupon_id AS BIGINT) AS coupon_id,
        coupon_code,
