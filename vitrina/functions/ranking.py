@@ -23,10 +23,20 @@ def global_rank(df: DataFrame, keys: list[Column], name: str = "rank", partition
     sort_keys = [F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))]
     ranged = keyed.repartitionByRange(n, *sort_keys).withColumn("_range", F.spark_partition_id())
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
+    # One row per range: prefix sums over a sorted array of (range, size), no
+    # window and no join needed; the array is as long as the partition count.
+    ordered = sizes.agg(F.sort_array(F.collect_list(F.struct("_range", "_n"))).alias("_s"))
+    offsets = ordered.select(
+        F.explode(
+            F.transform(
+                "_s",
+                lambda x, i: F.struct(
+                    x["_range"].alias("_range"),
+                    F.aggregate(F.slice("_s", 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["_n"]).alias("_offset"),
+                ),
+            )
+        ).alias("o")
+    ).select("o._range", "o._offset")
     local = Window.partitionBy("_range").orderBy(*sort_keys)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     out = numbered.join(F.broadcast(offsets), "_range").withColumn(
