@@ -51,3 +51,11 @@ def test_order_total_quantiles_rank_within_one_percent(spark, sf01, duck01):
             target = q * n
             tol = max(1, 0.01 * n)
             assert lo - tol <= target <= hi + tol, (r["month"], q, v, lo, hi, target)
+
+
+def test_rate_limit_parallel_path_equals_sequential(spark, sf01):
+    from vitrina.operators.traffic import rate_limit_audit
+    from vitrina.sources.tables import read_table
+
+    log = read_table(spark, sf01, "request_log")
+    assert_same(spark_rows(rate_limit_audit(log, sequential_limit=3)), spark_rows(rate_limit_audit(log)))

@@ -7,8 +7,7 @@ else the proxy peer, else 'unknown'.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,193 +101,45 @@ DENIAL_SCHEMA = T.StructType([
     T.StructField("retry_after_s", T.LongType()),
 ])
 
-_ROUTES = {path: (name, w, m) for path, name, w, m in ROUTE_POLICIES}
-_US = 1_000_000
 
-
-class _Limiter:
-    """Fixed window opened by a key's first hit and reopened by its first hit at or after the window's end."""
-
-    __slots__ = ("window_us", "max_hits", "start", "count")
-
-    def __init__(self, window_s: int, max_hits: int, start: int | None = None, count: int = 0):
-        self.window_us = window_s * _US
-        self.max_hits = max_hits
-        self.start = start
-        self.count = count
-
-    def hit(self, t: int) -> tuple[int, int | None]:
-        """Registers a hit at ``t`` (µs); returns (hit number, retry seconds when refused else None)."""
-        if self.start is None or t >= self.start + self.window_us:
-            self.start, self.count = t, 1
-        else:
-            self.count += 1
-        if self.count > self.max_hits:
-            wait = self.start + self.window_us - t
-            return self.count, -(-wait // _US)
-        return self.count, None
-
-
-def replay_limits(rows: pd.DataFrame, state: dict | None = None) -> tuple[list[tuple], dict]:
-    """Replays one (path, client) key's hits, sorted by (ts, request_id), through both policy layers.
-
-    ``rows`` has request_id, ts_us, method, path and client.  ``state`` carries
-    the open windows between calls (streaming); returns denials and the new state.
-    """
-    path = rows["path"].iloc[0]
-    client = rows["client"].iloc[0]
-    state = dict(state or {})
-    gname, gw, gmax = GENERAL_POLICY
-    general = _Limiter(gw, gmax, state.get("g_start"), state.get("g_count", 0))
-    route = _ROUTES.get(path)
-    limiter = _Limiter(route[1], route[2], state.get("r_start"), state.get("r_count", 0)) if route else None
-    out: list[tuple] = []
-    ids = rows["request_id"].to_numpy()
-    ts = rows["ts_us"].to_numpy()
-    post = (rows["method"].to_numpy() == "POST")
-    for i in range(len(rows)):
-        t = int(ts[i])
-        n, wait = general.hit(t)
-        if wait is not None:
-            out.append((int(ids[i]), gname, path, client, t, n, wait))
-            continue
-        if limiter is not None and post[i]:
-            n, wait = limiter.hit(t)
-            if wait is not None:
-                out.append((int(ids[i]), route[0], path, client, t, n, wait))
-    state.update(g_start=general.start, g_count=general.count)
-    if limiter is not None:
-        state.update(r_start=limiter.start, r_count=limiter.count)
-    return out, state
+def route_column(path: Column, index: int) -> Column:
+    """Field ``index`` of the route policy of ``path`` (1 name, 2 window seconds, 3 limit); NULL without one."""
+    out = None
+    for p in ROUTE_POLICIES:
+        out = F.when(path == p[0], F.lit(p[index])) if out is None else out.when(path == p[0], F.lit(p[index]))
+    return out
 
 
-def _denials_frame(out: list[tuple]) -> pd.DataFrame:
-    cols = [f.name for f in DENIAL_SCHEMA.fields]
-    df = pd.DataFrame(out, columns=cols)
-    df["ts"] = pd.to_datetime(df["ts"].astype("int64"), unit="us")
-    return df
+def rate_limit_audit(log: DataFrame, sequential_limit: int | None = None) -> DataFrame:
+    """Every request of the log the shop's rate limits would refuse, with its policy, hit number and retry wait."""
+    return rate_limit_denials(unique_hits(log), sequential_limit)
 
 
-def _replay_sorted_partition(batches):
-    """Replays a partition sorted by (path, client, piece, ts, request_id), one key run at a time.
+def rate_limit_denials(hits: DataFrame, sequential_limit: int | None = None) -> DataFrame:
+    """Refused requests among ``hits`` (request_id, ts_us, method, path, client; one row per request).
 
-    Rows of one piece are contiguous, so the scan keeps only the current
-    piece's windows in memory and streams Arrow batches through.
+    The general policy replays every request per (path, client); the POST
+    requests it lets through to a path with its own policy are replayed again
+    under that policy.  Each replay is exact at any key size
+    (:func:`vitrina.operators.rate_limits.anchored_windows`).
     """
-    gname, gw, gmax = GENERAL_POLICY
-    current = None
-    general = limiter = route = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        paths, clients = pdf["path"].to_numpy(), pdf["client"].to_numpy()
-        pieces, ids = pdf["piece"].to_numpy(), pdf["request_id"].to_numpy()
-        ts, post = pdf["ts_us"].to_numpy(), pdf["method"].to_numpy() == "POST"
-        out: list[tuple] = []
-        for i in range(len(pdf)):
-            key = (paths[i], clients[i], pieces[i])
-            if key != current:
-                current = key
-                general = _Limiter(gw, gmax)
-                route = _ROUTES.get(paths[i])
-                limiter = _Limiter(route[1], route[2]) if route else None
-            t = int(ts[i])
-            n, wait = general.hit(t)
-            if wait is not None:
-                out.append((int(ids[i]), gname, paths[i], clients[i], t, n, wait))
-                continue
-            if limiter is not None and post[i]:
-                n, wait = limiter.hit(t)
-                if wait is not None:
-                    out.append((int(ids[i]), route[0], paths[i], clients[i], t, n, wait))
-        if out:
-            yield _denials_frame(out)
-
+    from vitrina.operators.rate_limits import SEQUENTIAL_LIMIT, anchored_windows
 
-def split_window(path: Column) -> Column:
-    """Longest window of any policy that counts hits on ``path``: a quieter gap resets every policy."""
-    w = F.lit(GENERAL_POLICY[1])
-    for p, _, win, _ in ROUTE_POLICIES:
-        w = F.when(path == p, F.lit(max(win, GENERAL_POLICY[1]))).otherwise(w)
-    return w
-
-
-def cut_pieces(hits: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
-    """Adds ``piece``: hits of a (path, client) key are cut wherever the gap reaches the longest window.
-
-    ``hits`` has request_id, ts_us, method, path and client, one row per
-    request.  Gaps are found inside (key, time bucket) groups, so one busy key
-    is spread over as many tasks as it has buckets; each bucket's first hit
-    takes its predecessor from a small per-bucket table (the last hit of the
-    key's previous bucket), and piece numbers are offset by the starts counted
-    in earlier buckets of the key.
-    """
+    limit = sequential_limit or SEQUENTIAL_LIMIT
     key = ["path", "client"]
-    b = hits.withColumn("_bucket", F.floor(F.col("ts_us") / F.lit(bucket_seconds * _US)).cast("long"))
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("ts_us", "request_id")
-    per_bucket_order = Window.partitionBy(*key).orderBy("_bucket")
-    last = b.groupBy(*key, "_bucket").agg(F.max("ts_us").alias("_last"))
-    prev_last = last.select(*key, "_bucket", F.lag("_last").over(per_bucket_order).alias("_prev_bucket_last"))
-    b = b.join(prev_last, [*key, "_bucket"])
-    prev = F.coalesce(F.lag("ts_us").over(in_bucket), F.col("_prev_bucket_last"))
-    gap = F.col("ts_us") - prev
-    limit = split_window(F.col("path")).cast("long") * F.lit(_US)
-    b = b.withColumn("_start", F.when(gap.isNull() | (gap >= limit), 1).otherwise(0))
-    b = b.withColumn("_local", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = b.groupBy(*key, "_bucket").agg(F.sum("_start").alias("_n"))
-    offsets = counts.select(
-        *key, "_bucket",
-        F.coalesce(F.sum("_n").over(per_bucket_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    return b.join(offsets, [*key, "_bucket"]).select(
-        *[c for c in hits.columns], (F.col("_off") + F.col("_local")).cast("long").alias("piece")
+    gname, gw, gmax = GENERAL_POLICY
+    general = anchored_windows(hits, key, F.lit(gw), F.lit(gmax), limit)
+    refused = general.where(F.col("retry_after_s").isNotNull())
+    denied_general = hits.join(refused, "request_id").select(
+        "request_id", F.lit(gname).alias("policy"), "path", "client", F.timestamp_micros("ts_us").alias("ts"),
+        "hit_number", "retry_after_s",
     )
-
-
-def route_max(path: Column) -> Column:
-    """Hits allowed per window by the route policy of ``path`` (NULL when the path has none)."""
-    out = None
-    for p, _, _, m in ROUTE_POLICIES:
-        out = F.when(path == p, F.lit(m)) if out is None else out.when(path == p, F.lit(m))
-    return out
-
-
-def contestable(hits: DataFrame) -> DataFrame:
-    """Hits of the (path, client) keys that could be refused at all.
-
-    A key with no more hits in total than the general limit, and no more POST
-    hits than its route limit, can never exceed either in any window, so its
-    hits need no replay.  The counts are one cheap aggregate per key.
-    """
-    counts = hits.groupBy("path", "client").agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("method") == "POST", 1)).alias("_posts")
+    routed = hits.where((F.col("method") == "POST") & route_column(F.col("path"), 1).isNotNull()).join(
+        refused.select("request_id"), "request_id", "left_anti"
     )
-    keys = counts.where(
-        (F.col("_n") > GENERAL_POLICY[2]) | F.coalesce(F.col("_posts") > route_max(F.col("path")), F.lit(False))
-    ).select("path", "client")
-    return hits.join(keys, ["path", "client"], "left_semi")
-
-
-def replay_pieces(pieces: DataFrame) -> DataFrame:
-    """Denials of the given pieces: each piece is replayed by a sequential scan of its sorted partition."""
-    ordered = pieces.repartition("path", "client", "piece").sortWithinPartitions(
-        "path", "client", "piece", "ts_us", "request_id"
+    per_route = anchored_windows(routed, key, route_column(F.col("path"), 2), route_column(F.col("path"), 3), limit)
+    denied_route = routed.join(per_route.where(F.col("retry_after_s").isNotNull()), "request_id").select(
+        "request_id", route_column(F.col("path"), 1).alias("policy"), "path", "client",
+        F.timestamp_micros("ts_us").alias("ts"), "hit_number", "retry_after_s",
     )
-    return ordered.mapInPandas(_replay_sorted_partition, DENIAL_SCHEMA)
-
-
-def rate_limit_audit(log: DataFrame) -> DataFrame:
-    """Every request the shop's rate limits would refuse, with its policy, hit number and retry wait.
-
-    Windows are anchored at a key's first hit, so each window start depends on
-    the previous one.  A gap of at least the longest window between two hits of
-    a key always starts fresh windows, so the hits are cut at such gaps into
-    pieces that are replayed independently by a sequential scan of sorted
-    partitions (``mapInPandas``); the native plan does the dedup, client
-    extraction and gap detection, and keys too quiet to ever be refused are
-    dropped before any of it.  The hits that remain are checkpointed (to the
-    session's checkpoint folder) because the gap detection reads them several
-    times.
-    """
-    hits = contestable(unique_hits(log)).checkpoint()
-    return replay_pieces(cut_pieces(hits))
+    return denied_general.unionByName(denied_route)

@@ -5,15 +5,14 @@ verdict of hits that came after it.  Each micro-batch therefore:
 
 1. appends its rows, one per request id, to the hit log (its own
    ``batch_id=N`` folder, overwritten on replay);
-2. takes the (path, client) keys it touched, cuts their whole hit history
-   into pieces at quiet gaps of at least the longest window (a gap that long
-   resets every policy), and picks the pieces that contain a new hit;
-3. replays only those pieces and writes a verdict for every hit in them.
+2. takes the (path, client) keys it touched and replays their whole hit
+   history with the batch replay;
+3. writes a verdict (refused or not) for every hit of those keys.
 
 The current verdict of a request is its latest written one, so the result
 equals the batch replay for any arrival order, duplication or batching, and a
-restart from the checkpoint repeats nothing.  A key that is busy without pause
-stays one long piece and is replayed whole whenever it gets new hits.
+restart from the checkpoint repeats nothing.  A touched key's history is
+replayed whole, so a busy key costs its history on every batch that touches it.
 """
 
 from __future__ import annotations
@@ -44,32 +43,25 @@ def _hits(log: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(pieces: DataFrame) -> DataFrame:
-    """Every hit of the given pieces with its verdict (denied or not) from a replay."""
-    denials = traffic.replay_pieces(pieces)
-    return pieces.select("request_id", "path", "client", "ts_us").join(
-        denials.select("request_id", "policy", "hit_number", "retry_after_s"), "request_id", "left"
-    ).select(
-        "request_id", "policy", "path", "client", F.timestamp_micros("ts_us").alias("ts"), "hit_number", "retry_after_s",
-        F.col("policy").isNotNull().alias("denied"),
-    )
-
-
 def batch_writer(spark: SparkSession, folder: str):
     hits_path, verdicts_path = f"{folder}/hits", f"{folder}/verdicts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = _hits(batch).dropDuplicates(["request_id"])
+        new = _hits(batch).distinct()
         new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{hits_path}/batch_id={batch_id}"
         )
         stored = read_or_empty(spark, hits_path, HIT_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = new.select("path", "client").distinct()
-        history = traffic.contestable(stored.join(touched, ["path", "client"], "left_semi").distinct()).checkpoint()
-        cut = traffic.cut_pieces(history)
-        fresh = cut.join(new.select("request_id"), "request_id", "left_semi").select("path", "client", "piece").distinct()
-        affected = cut.join(fresh, ["path", "client", "piece"], "left_semi")
-        _verdicts(affected).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        history = stored.join(touched, ["path", "client"], "left_semi").distinct().checkpoint()
+        denials = traffic.rate_limit_denials(history)
+        verdicts = history.select("request_id", "path", "client", "ts_us").join(
+            denials.select("request_id", "policy", "hit_number", "retry_after_s"), "request_id", "left"
+        ).select(
+            "request_id", "policy", "path", "client", F.timestamp_micros("ts_us").alias("ts"), "hit_number",
+            "retry_after_s", F.col("policy").isNotNull().alias("denied"),
+        )
+        verdicts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{verdicts_path}/batch_id={batch_id}"
         )
 
