@@ -50,3 +50,23 @@ def test_stock_view_and_picture_keywords(spark):
     assert view == {1: ("sin_stock", False), 2: ("stock_bajo", True), 3: ("disponible", False)}
     keys = [r[0] for r in products.orderBy("id").select(catalog.fallback_image_key(F.col("name"))).collect()]
     assert keys == ["anillo sello oval", "collar", "default", "anillo"]
+
+
+def test_previous_value_and_count_before_across_buckets(spark):
+    import random
+
+    from vitrina.functions.ranking import count_before, previous_value
+
+    rnd = random.Random(3)
+    rows = [(k, s, rnd.randint(-2, 5), dt.datetime(2026, 1, 1) + dt.timedelta(hours=rnd.randint(0, 200)), rnd.randint(0, 1))
+            for k in range(3) for s in rnd.sample(range(100), 30)]
+    df = spark.createDataFrame(rows, "k long, seq long, v int, t timestamp, f int")
+    got = {(r["k"], r["seq"]): r["p"] for r in previous_value(df, ["k"], "seq", "v", "p", bucket_size=7).collect()}
+    for k in range(3):
+        mine = sorted((s, v) for kk, s, v, _, _ in rows if kk == k)
+        for i, (s, _) in enumerate(mine):
+            assert got[(k, s)] == (mine[i - 1][1] if i else None)
+    got = {(r["k"], r["seq"]): r["n"] for r in count_before(df, ["k"], "t", "f", "n", bucket_seconds=3600 * 24).collect()}
+    for kk, s, _, t, _ in rows:
+        want = sum(f for k2, _, _, t2, f in rows if k2 == kk and t2 < t)
+        assert got[(kk, s)] == want

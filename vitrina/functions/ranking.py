@@ -68,3 +68,27 @@ def count_before(df: DataFrame, keys: list[str], ts: str, flag: str, name: str,
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_bucket", "_us", "_local", "_off")
     )
+
+
+def previous_value(
+    df: DataFrame, keys: list[str], order: str, value: str, name: str, bucket_size: int = 1_000_000
+) -> DataFrame:
+    """Adds ``name``: the ``value`` of the row before, in ``order``, within the same ``keys`` (NULL for the first).
+
+    Rows are ordered inside (keys, order bucket) groups of ``bucket_size``
+    consecutive order values; a bucket's first row takes the last value of the
+    key's previous non-empty bucket from a small per-bucket table.  ``order``
+    must be an integer column, unique within a key.
+    """
+    b = df.withColumn("_ob", F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
+    inside = F.lag(value).over(Window.partitionBy(*keys, "_ob").orderBy(order))
+    first_in_bucket = F.row_number().over(Window.partitionBy(*keys, "_ob").orderBy(order)) == 1
+    last = b.groupBy(*keys, "_ob").agg(F.max_by(value, order).alias("_last"))
+    before = last.select(*keys, "_ob", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_ob")).alias("_carry"))
+    return (
+        b.withColumn("_inside", inside)
+        .withColumn("_first", first_in_bucket)
+        .join(before, [*keys, "_ob"])
+        .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inside")))
+        .drop("_ob", "_inside", "_first", "_carry")
+    )

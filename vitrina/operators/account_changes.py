@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.ranking import previous_value
 from vitrina.functions.text import is_email, trim_ws
 from vitrina.functions.time import instant
 from vitrina.operators.changes import earliest, latest, membership
@@ -215,10 +216,8 @@ def restock_alerts(stock_changes: DataFrame, products: DataFrame, alerts: DataFr
     )
     slugs = products.select(F.col("id").alias("product_id"), "slug")
     ch = stock_changes.select("product_id", F.col("seq").cast("long"), "ts", "stock").join(slugs, "product_id")
-    w = Window.partitionBy("product_id").orderBy("seq")
     edges = (
-        seeded.unionByName(ch)
-        .withColumn("_prev", F.lag("stock").over(w))
+        previous_value(seeded.unionByName(ch), ["product_id"], "seq", "stock", "_prev")
         .where((F.col("seq") >= 0) & (F.coalesce(F.col("_prev"), F.lit(0)) == 0) & (F.col("stock") > 0))
         .select("product_id", "seq", F.col("ts").alias("restocked_at"), "slug")
     )
