@@ -213,3 +213,20 @@ def test_deletes_follow_referential_actions(spark):
     assert {r["id"] for r in res["product_reviews"].collect()} == {11}
     assert {r["id"] for r in res["product_images"].collect()} == {21}
     assert {r["id"] for r in res["coupons"].collect()} == {30}
+
+
+def test_favorite_products_newest_first_with_positions(spark):
+    favs = spark.createDataFrame(
+        [(1, 10, T0), (1, 11, T0 + dt.timedelta(days=3)), (1, 12, None), (1, 13, T0 + dt.timedelta(days=3)), (2, 10, T0)],
+        "user_id long, product_id long, created_at timestamp",
+    )
+    products = frame(spark, "products", [
+        {"id": p, "name": n, "slug": n, "price_eur": D("1"), "is_active": p != 12, "category_id": 1}
+        for p, n in ((10, "anillo a"), (11, "collar b"), (12, "pulsera c"), (13, "broche d"))
+    ])
+    categories = frame(spark, "categories", [{"id": 1, "name": "Joyas", "slug": "joyas"}])
+    images = frame(spark, "product_images", [{"id": 5, "product_id": 11, "url": "u11", "position": 0}])
+    got = [(r["user_id"], r["position"], r["product_id"], r["image_url"], r["fallback_image"])
+           for r in acc.favorite_products(favs, products, categories, images).orderBy("user_id", "position").collect()]
+    assert got == [(1, 1, 11, "u11", None), (1, 2, 13, None, "default"), (1, 3, 10, None, "anillo"),
+                   (1, 4, 12, None, "pulsera"), (2, 1, 10, None, "anillo")]

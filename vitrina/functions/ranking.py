@@ -92,3 +92,27 @@ def previous_value(
         .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inside")))
         .drop("_ob", "_inside", "_first", "_carry")
     )
+
+
+def bucketed_row_number(
+    df: DataFrame, keys: list[str], bucket: Column, order: list[Column], name: str
+) -> DataFrame:
+    """Adds ``name``: the 1-based position of each row within ``keys`` in the order (``bucket``, ``order``).
+
+    ``bucket`` must be ascending-compatible with the wanted order (rows of a
+    lower bucket come first; a NULL bucket comes last); positions are numbered
+    inside (keys, bucket) groups and offset by the row counts of the key's
+    earlier buckets, so a key with a large share of the rows is numbered by
+    many tasks.
+    """
+    b = df.withColumn("_nb", F.coalesce(bucket.cast("long"), F.lit(2**62)))
+    local = F.row_number().over(Window.partitionBy(*keys, "_nb").orderBy(*order))
+    counts = b.groupBy(*keys, "_nb").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_nb", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
+    return (
+        b.withColumn("_local", local)
+        .join(offsets, [*keys, "_nb"], "left")
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+        .drop("_nb", "_local", "_off")
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.ranking import previous_value
+from vitrina.functions.ranking import bucketed_row_number, previous_value
 from vitrina.functions.text import is_email, trim_ws
 from vitrina.functions.time import instant
 from vitrina.operators.changes import earliest, latest, membership
@@ -177,9 +177,13 @@ def favorite_products(favorites: DataFrame, products: DataFrame, categories: Dat
         F.col("id").alias("product_id"), "name", "slug", "price_eur", "is_active", "category_id"
     ).join(categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id", "left")
     j = favorites.join(p, "product_id").join(primary, "product_id", "left")
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("product_id"))
-    return j.select(
-        "user_id", F.row_number().over(w).alias("position"), "product_id", "name", "slug", "price_eur", "is_active",
+    # Newest first, NULL times last: bucket by day (descending), then order within the day.
+    day = -F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000))
+    numbered = bucketed_row_number(
+        j, ["user_id"], day, [F.col("created_at").desc_nulls_last(), F.col("product_id")], "position"
+    )
+    return numbered.select(
+        "user_id", "position", "product_id", "name", "slug", "price_eur", "is_active",
         "category_name", "image_url",
         F.when(F.col("image_url").isNull(), fallback_image_key(F.col("name"))).alias("fallback_image"),
         F.col("created_at").alias("added_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.arrays import desc_ts_key, ordered_list
+from vitrina.functions.ranking import bucketed_row_number
 
 # Stock bands shown on product pages, checked in this order: exactly 0, at most
 # 3 (negative stock too), at most 10, otherwise (NULL stock included).
@@ -139,11 +140,16 @@ def product_detail(products: DataFrame, categories: DataFrame, images: DataFrame
 def product_gallery(images: DataFrame) -> DataFrame:
     """Every image with its 1-based place in its product's gallery order."""
     pos = image_position(images)
-    w = Window.partitionBy("product_id").orderBy(pos.asc_nulls_last(), F.col("id").asc())
-    return images.select(
-        F.col("id").alias("image_id"), "product_id", pos.alias("position"),
-        F.row_number().over(w).alias("ordinal"), "url", F.coalesce("alt_text", "alt").alias("alt_text"),
+    base = images.select(
+        F.col("id").alias("image_id"), "product_id", pos.alias("position"), "url",
+        F.coalesce("alt_text", "alt").alias("alt_text"),
     )
+    # Positions are numbered by blocks of 1000 (NULL last), so a very large gallery is numbered by many tasks.
+    block = F.floor(F.col("position") / F.lit(1000)).cast("long")
+    numbered = bucketed_row_number(
+        base, ["product_id"], block, [F.col("position").asc_nulls_last(), F.col("image_id").asc()], "ordinal"
+    )
+    return numbered.select("image_id", "product_id", "position", "ordinal", "url", "alt_text")
 
 
 def category_counts(categories: DataFrame, products: DataFrame) -> DataFrame:
