@@ -127,6 +127,8 @@ def rate_limit_denials(hits: DataFrame, sequential_limit: int | None = None) ->
 
     limit = sequential_limit or SEQUENTIAL_LIMIT
     key = ["path", "client"]
+    # Every layer reads the hits several times; the written copy is read instead of the plan that made it.
+    hits = hits.checkpoint()
     gname, gw, gmax = GENERAL_POLICY
     general = anchored_windows(hits, key, F.lit(gw), F.lit(gmax), limit)
     refused = general.where(F.col("retry_after_s").isNotNull())
