@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.operators import quality
@@ -31,12 +33,16 @@ def shop_snapshot_load(spark: SparkSession, root: str, out: str | None = None) -
     """
     t = shop(spark, root)
     out = out or run_folder(spark, "snapshots")
-    written = {}
-    for name in SHOP_TABLES:
+
+    def write(name: str) -> tuple[str, DataFrame]:
         df = getattr(t, name)
         if name == "product_images":
             df = quality.conform_images(df)
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return quality.table_counts(written)
+        return name, spark.read.parquet(path)
+
+    # The twelve writes are independent Spark jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = dict(pool.map(write, SHOP_TABLES))
+    return quality.table_counts({n: written[n] for n in SHOP_TABLES})

@@ -1,0 +1 @@
+"""Typed readers and writers of the shop tables."""
