@@ -189,3 +189,22 @@ def test_restock_stream_equals_batch(spark, tmp_path):
     got = restock.run_restock_notices(spark, src(), products, alerts, folder)
     want = restock_alerts(spark.createDataFrame(rows, schema), products, alerts)
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+def test_rate_limit_stream_in_time_order_replays_suffixes(spark, sf01, tmp_path):
+    from vitrina.operators.traffic import rate_limit_audit
+    from vitrina.streaming import rate_limits
+
+    log = read_table(spark, sf01, "request_log")
+    qs = log.agg(F.expr("percentile_approx(unix_micros(ts), array(0.25, 0.5, 0.75))")).first()[0]
+    us = F.unix_micros("ts")
+    parts = [us < qs[0], (us >= qs[0]) & (us < qs[1]), (us >= qs[1]) & (us < qs[2]), us >= qs[2]]
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    landing.mkdir()
+    _land(log, str(staging), parts)
+    for c in sorted(staging.iterdir()):
+        for f in c.glob("*.parquet"):
+            os.link(f, landing / f"{c.name}-{f.name}")
+    stream = folder_stream(spark, str(landing), "request_log", max_files_per_trigger=1)
+    result = rate_limits.run_rate_limit_audit(spark, stream, str(tmp_path / "rl"))
+    assert_same(spark_rows(result), spark_rows(rate_limit_audit(log).select(*result.columns)))

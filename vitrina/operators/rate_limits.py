@@ -63,8 +63,11 @@ def _scan_partition(batches):
         yield pd.DataFrame({"request_id": out_id, "hit_number": out_n, "retry_after_s": pd.array(out_retry, dtype="Int64")})
 
 
-def _indexed(h: DataFrame, key: list[str]) -> DataFrame:
-    """Adds ``_idx``, the 0-based position of each hit in its key by (ts, request_id), and ``_b``, its time bucket."""
+def key_positions(h: DataFrame, key: list[str]) -> DataFrame:
+    """Adds ``_idx``, the 0-based position of each hit in its key by (ts, request_id), and ``_b``, its time bucket.
+
+    ``h`` needs ts_us, request_id and ``_w``, the bucket width in µs.
+    """
     b = h.withColumn("_b", F.floor(F.col("ts_us") / F.col("_w")).cast("long"))
     local = F.row_number().over(Window.partitionBy(*key, "_b").orderBy("ts_us", "request_id"))
     counts = b.groupBy(*key, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -114,7 +117,7 @@ def _window_starts(ptr: DataFrame, key: list[str], rounds: int) -> DataFrame:
 
 def _doubling(h: DataFrame, key: list[str], largest: int) -> DataFrame:
     """Verdicts of large keys by pointer doubling (see the module docstring)."""
-    h = _indexed(h, key).checkpoint()
+    h = key_positions(h, key).checkpoint()
     rounds = max(1, math.ceil(math.log2(max(largest, 2))))
     starts = _window_starts(_next_pointers(h, key), key, rounds).withColumn("_is_start", F.lit(True))
     marked = h.join(starts, [*key, "_idx"], "left").withColumn(

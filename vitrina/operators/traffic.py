@@ -102,6 +102,14 @@ DENIAL_SCHEMA = T.StructType([
 ])
 
 
+def split_window(path: Column) -> Column:
+    """Longest window, in seconds, of any policy counting hits on ``path``: a quieter gap resets them all."""
+    w = F.lit(GENERAL_POLICY[1])
+    for p, _, win, _ in ROUTE_POLICIES:
+        w = F.when(path == p, F.lit(max(win, GENERAL_POLICY[1]))).otherwise(w)
+    return w
+
+
 def route_column(path: Column, index: int) -> Column:
     """Field ``index`` of the route policy of ``path`` (1 name, 2 window seconds, 3 limit); NULL without one."""
     out = None

@@ -5,14 +5,16 @@ verdict of hits that came after it.  Each micro-batch therefore:
 
 1. appends its rows, one per request id, to the hit log (its own
    ``batch_id=N`` folder, overwritten on replay);
-2. takes the (path, client) keys it touched and replays their whole hit
-   history with the batch replay;
-3. writes a verdict (refused or not) for every hit of those keys.
+2. takes the (path, client) keys it touched and, for each, the hits from
+   its last reset point (a quiet gap of at least the longest window) before
+   the earliest new hit, and replays them with the batch replay;
+3. writes a verdict (refused or not) for every replayed hit.
 
 The current verdict of a request is its latest written one, so the result
 equals the batch replay for any arrival order, duplication or batching, and a
-restart from the checkpoint repeats nothing.  A touched key's history is
-replayed whole, so a busy key costs its history on every batch that touches it.
+restart from the checkpoint repeats nothing.  A key that is busy without a
+quiet gap is replayed from its last gap, which for a key busy without pause is
+its whole history.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.text import client_of
 from vitrina.operators import traffic
+from vitrina.operators.rate_limits import key_positions
 from vitrina.sources.snapshots import read_or_empty
 from vitrina.streaming.sinks import run_available
 
@@ -43,6 +46,30 @@ def _hits(log: DataFrame) -> DataFrame:
     )
 
 
+def replay_suffix(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The hits of each touched key from its last reset point at or before its earliest new hit.
+
+    A reset point is a key's first hit or a hit that follows a quiet gap of
+    at least the longest window counting on the path; every window of both
+    policy layers starts fresh there, so replaying from it reproduces the
+    verdicts of all later hits and the earlier ones stay as written.
+    """
+    key = ["path", "client"]
+    h = history.withColumn("_w", traffic.split_window(F.col("path")).cast("long") * F.lit(1_000_000))
+    pos = key_positions(h, key)
+    prev = pos.select(*key, (F.col("_idx") + 1).alias("_idx"), F.col("ts_us").alias("_prev_ts"))
+    first_new = new.groupBy(*key).agg(F.min("ts_us").alias("_t_min"))
+    resets = (
+        pos.join(prev, [*key, "_idx"], "left")
+        .where(F.col("_prev_ts").isNull() | (F.col("ts_us") - F.col("_prev_ts") >= F.col("_w")))
+        .join(first_new, key)
+        .where(F.col("ts_us") <= F.col("_t_min"))
+        .groupBy(*key)
+        .agg(F.max("ts_us").alias("_reset"))
+    )
+    return history.join(resets, key).where(F.col("ts_us") >= F.col("_reset")).drop("_reset")
+
+
 def batch_writer(spark: SparkSession, folder: str):
     hits_path, verdicts_path = f"{folder}/hits", f"{folder}/verdicts"
 
@@ -53,7 +80,8 @@ def batch_writer(spark: SparkSession, folder: str):
         )
         stored = read_or_empty(spark, hits_path, HIT_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = new.select("path", "client").distinct()
-        history = stored.join(touched, ["path", "client"], "left_semi").distinct().checkpoint()
+        history = stored.join(touched, ["path", "client"], "left_semi").distinct()
+        history = replay_suffix(history, new).checkpoint()
         denials = traffic.rate_limit_denials(history)
         verdicts = history.select("request_id", "path", "client", "ts_us").join(
             denials.select("request_id", "policy", "hit_number", "retry_after_s"), "request_id", "left"
