@@ -230,3 +230,25 @@ def test_favorite_products_newest_first_with_positions(spark):
            for r in acc.favorite_products(favs, products, categories, images).orderBy("user_id", "position").collect()]
     assert got == [(1, 1, 11, "u11", None), (1, 2, 13, None, "default"), (1, 3, 10, None, "anillo"),
                    (1, 4, 12, None, "pulsera"), (2, 1, 10, None, "anillo")]
+
+
+def test_visible_orders_owner_or_admin(spark):
+    from vitrina.operators.orders import visible_orders
+
+    accounts = frame(spark, "accounts", [{"id": 1, "email": "a", "role": "customer"}, {"id": 2, "email": "b", "role": "admin"},
+                                         {"id": 3, "email": "c", "role": "customer"}])
+    orders = frame(spark, "shop_orders", [
+        {"id": 10, "user_id": 1, "status": "paid", "subtotal_eur": D("1"), "total_eur": D("1")},
+        {"id": 11, "user_id": None, "status": None, "subtotal_eur": D("1"), "total_eur": D("1")},
+    ])
+    payments = frame(spark, "payments", [{"id": 20, "order_id": 10, "amount_eur": D("1"), "currency": "EUR", "status": "succeeded",
+                                          "card_brand": "visa", "card_last4": "4242"}])
+    lines = frame(spark, "order_lines", [{"id": 30, "order_id": 10, "product_name": "x", "quantity": 1,
+                                          "unit_price_eur": D("1"), "subtotal_eur": D("1")}])
+    req = spark.createDataFrame([(1, 1, 10, False), (2, 3, 10, False), (3, 2, 10, False), (4, 2, 10, True),
+                                 (5, 2, 11, True), (6, 1, 99, True)],
+                                "request_id long, requester_id long, order_id long, allow_admin boolean")
+    got = {r["request_id"]: (r["reason"], r["card_last4"], len(r["lines"]) if r["lines"] is not None else None)
+           for r in visible_orders(req, orders, payments, lines, accounts).collect()}
+    assert got == {1: (None, "4242", 1), 2: ("not_found", None, None), 3: ("not_found", None, None),
+                   4: (None, "4242", 1), 5: (None, None, 0), 6: ("not_found", None, None)}

@@ -318,13 +318,12 @@ def visible_orders(
     roles = accounts.select(F.col("id").alias("requester_id"), F.col("role").alias("requester_role"))
     o = orders.select(
         F.col("id").alias("order_id"), F.col("user_id").alias("owner_id"), "status", "total_eur", "currency",
-        "created_at", "tracking_number",
+        "created_at", "tracking_number", F.lit(True).alias("_found"),
     )
     r = requests.join(roles, "requester_id", "left").join(o, "order_id", "left")
-    allowed = (F.col("owner_id").isNotNull() & (F.col("owner_id") == F.col("requester_id"))) | (
-        F.coalesce(F.col("allow_admin"), F.lit(False)) & (F.col("requester_role") == "admin") & F.col("owner_id").isNotNull()
-    )
-    allowed = F.coalesce(allowed, F.lit(False)) & F.col("status").isNotNull()
+    owner = F.coalesce(F.col("owner_id") == F.col("requester_id"), F.lit(False))
+    admin = F.coalesce(F.col("allow_admin"), F.lit(False)) & F.coalesce(F.col("requester_role") == "admin", F.lit(False))
+    allowed = F.col("_found").isNotNull() & (owner | admin)
     r = r.withColumn("allowed", allowed)
     ok = r.where("allowed")
     card = payments.select(
