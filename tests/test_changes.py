@@ -252,3 +252,19 @@ def test_visible_orders_owner_or_admin(spark):
            for r in visible_orders(req, orders, payments, lines, accounts).collect()}
     assert got == {1: (None, "4242", 1), 2: ("not_found", None, None), 3: ("not_found", None, None),
                    4: (None, "4242", 1), 5: (None, None, 0), 6: ("not_found", None, None)}
+
+
+def test_resolve_identities(spark):
+    users = frame(spark, "accounts", [{"id": 1, "email": "Ana@example.com", "google_id": None},
+                                      {"id": 2, "email": "bo@example.com", "google_id": "g-bo"}])
+    # Sign-ins are made up for the test.
+    logins = spark.createDataFrame([
+        (1, 101, "g-ana", "ANA@example.com", "Ana", None), (2, 102, "g-bo", "other@example.com", "Bo", "B"),
+        (3, 103, "g-new", "new@example.com", None, "N"), (4, 104, "g-new", "new@example.com", "x", "y"),
+        (5, 105, "g-new2", "NEW@example.com", "z", None),
+    ], "seq long, new_id long, sub string, email string, given_name string, family_name string")
+    got = {r["seq"]: (r["user_id"], r["action"], r["first_name"], r["last_name"])
+           for r in acc.resolve_identities(users, logins).collect()}
+    assert got == {1: (1, "attached_provider_id", None, None), 2: (2, "matched_provider_id", None, None),
+                   3: (103, "created", "", "N"), 4: (103, "matched_provider_id", None, None),
+                   5: (103, "matched_email", None, None)}

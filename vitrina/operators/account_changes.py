@@ -54,25 +54,31 @@ def resolve_identities(users: DataFrame, logins: DataFrame) -> DataFrame:
 
     A sign-in matches the account with its provider id, else the account with
     its lower-cased e-mail (provider id preferred).  A match by e-mail gets the
-    provider id attached when it has none.  No match creates one verified
-    account per new identity (the first sign-in of that provider id), with
-    missing names as ''.  Two equi-joins replace the OR condition, which would
-    otherwise plan as a nested loop.
+    provider id attached when it has none.  Sign-ins matching no account
+    create one verified account per new e-mail, by the first of them, with
+    missing names as ''; later sign-ins of that address match the new account
+    by provider id or by e-mail like any other.  Two equi-joins replace the OR
+    condition, which would otherwise plan as a nested loop.
     """
     by_sub = users.where(F.col("google_id").isNotNull()).select(
         F.col("google_id").alias("sub"), F.col("id").alias("_by_sub")
     )
     by_email = users.select(F.lower("email").alias("_email_key"), F.col("id").alias("_by_email"), F.col("google_id").alias("_gid"))
-    l = logins.withColumn("_email_key", F.lower("email"))
-    j = l.join(by_sub, "sub", "left").join(by_email, "_email_key", "left")
-    first_new = l.groupBy("sub").agg(earliest(F.col("new_id"), F.col("seq")).alias("_new_id"))
-    j = j.join(first_new, "sub", "left")
+    j = logins.withColumn("_email_key", F.lower("email")).join(by_sub, "sub", "left").join(by_email, "_email_key", "left")
+    unmatched = j.where(F.col("_by_sub").isNull() & F.col("_by_email").isNull())
+    creators = unmatched.groupBy("_email_key").agg(
+        earliest(F.struct(F.col("new_id").alias("id"), F.col("sub").alias("sub"), F.col("seq").alias("seq")), F.col("seq")).alias("_c")
+    ).select("_email_key", F.col("_c.id").alias("_new_id"), F.col("_c.sub").alias("_new_sub"), F.col("_c.seq").alias("_new_seq"))
+    j = j.join(creators, "_email_key", "left")
     account = F.coalesce("_by_sub", "_by_email", "_new_id")
+    is_creator = F.col("_by_sub").isNull() & F.col("_by_email").isNull() & (F.col("seq") == F.col("_new_seq"))
     action = (
         F.when(F.col("_by_sub").isNotNull(), "matched_provider_id")
         .when(F.col("_by_email").isNotNull() & F.col("_gid").isNull(), "attached_provider_id")
         .when(F.col("_by_email").isNotNull(), "matched_email")
-        .otherwise("created")
+        .when(is_creator, "created")
+        .when(F.col("sub") == F.col("_new_sub"), "matched_provider_id")
+        .otherwise("matched_email")
     )
     return j.select(
         "seq", "sub", "email", account.alias("user_id"), action.alias("action"),
