@@ -74,7 +74,7 @@ def test_stock_subscriptions_rules(spark):
     ch = spark.createDataFrame([
         (1, "Ana@Example.com", 1, T0, "add"), (1, "ana@example.com", 2, T0, "add"), (2, "b@example.com", 3, T0, "add"),
         (3, "c@example.com", 4, T0, "add"), (4, "d@example.com", 5, T0, "add"), (1, " e@example.com", 6, T0, "add"),
-        (1, "f@example", 7, T0, "add"), (3, "c@example.com", 8, T0, "remove"),
+        (1, "f@example", 7, T0, "add"), (3, " C@example.com ", 8, T0, "remove"),
     ], "product_id long, email string, seq long, ts timestamp, op string")
     got = {(r["product_id"], r["email"]) for r in acc.apply_stock_subscriptions(alerts, ch, products).collect()}
     assert got == {(1, "ana@example.com")}
@@ -129,7 +129,7 @@ def test_order_status_and_checkout_start(spark):
     starts = spark.createDataFrame([(2, 2, t2, "b@example.com"), (2, 1, t1, None), (3, 1, t1, "c@example.com"),
                                     (4, 1, t1, "new@example.com")], "order_id long, seq long, ts timestamp, email string")
     got = {r["id"]: r for r in oc.mark_checkout_started(orders, starts).collect()}
-    assert (got[2]["checkout_started_at"], got[2]["guest_email"]) == (t1, "b@example.com")
+    assert (got[2]["checkout_started_at"], got[2]["guest_email"]) == (t2, "b@example.com")
     assert got[3]["checkout_started_at"] is None
     assert (got[4]["checkout_started_at"], got[4]["guest_email"]) == (T0, "old@example.com")
 

@@ -200,13 +200,18 @@ def apply_stock_subscriptions(alerts: DataFrame, changes: DataFrame, products: D
     """Back-in-stock subscribe and unsubscribe requests (product_id, email, seq, ts, op).
 
     Subscribing needs a valid raw e-mail and an active product whose stock is
-    not above 0; the e-mail is then lower-cased and a present subscription is
-    left as is.  Unsubscribing deletes the pair.
+    not above 0; the e-mail is then lower-cased and trimmed, and a present
+    subscription is left as is.  Unsubscribing deletes the pair (same address
+    normalisation).
     """
     p = products.select(
         F.col("id").alias("product_id"), (F.col("is_active") & ~F.coalesce(F.col("stock") > 0, F.lit(False))).alias("_ok")
     )
-    c = changes.withColumn("_valid_email", is_email(F.col("email"))).withColumn("email", F.lower("email")).join(p, "product_id", "left")
+    c = (
+        changes.withColumn("_valid_email", is_email(F.col("email")))
+        .withColumn("email", F.lower(trim_ws(F.col("email"))))
+        .join(p, "product_id", "left")
+    )
     allowed = F.coalesce(F.col("_ok"), F.lit(False)) & F.col("_valid_email")
     return membership(alerts, c, ["product_id", "email"], allowed)
 

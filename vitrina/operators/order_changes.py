@@ -50,12 +50,13 @@ def mark_checkout_started(orders: DataFrame, starts: DataFrame) -> DataFrame:
     """Records checkout starts (order_id, seq, ts, email) on pending orders.
 
     The first write wins: a start time or guest e-mail already set is kept,
-    and among new starts the earliest (by ``seq``) counts.  Orders that are not
-    pending are left alone.
+    and among new starts the earliest (by ``seq``) counts.  A start without an
+    e-mail is refused, and orders that are not pending are left alone.
     """
-    first = starts.groupBy(F.col("order_id").alias("id")).agg(
+    valid = starts.where(F.col("email").isNotNull() & (F.col("email") != ""))
+    first = valid.groupBy(F.col("order_id").alias("id")).agg(
         earliest(F.col("ts"), F.col("seq")).alias("_start"),
-        earliest(F.col("email"), F.col("seq"), F.col("email").isNotNull()).alias("_email"),
+        earliest(F.col("email"), F.col("seq")).alias("_email"),
     )
     j = orders.join(first, "id", "left")
     pending = F.col("status") == "pending"
