@@ -161,12 +161,13 @@ def test_reviews_upsert_and_patch(spark):
 def test_tokens_and_attempts(spark):
     import hashlib
 
-    users = frame(spark, "accounts", [{"id": 1, "email": "Ana@example.com"}, {"id": 2, "email": "b@example.com"}])
+    users = frame(spark, "accounts", [{"id": 1, "email": "ana@example.com"}, {"id": 2, "email": "b@example.com"},
+                                      {"id": 3, "email": "Cap@example.com"}])
     # Tokens are made up for the test.
     tok = {n: hashlib.sha256(n.encode()).hexdigest() for n in ("t1", "t2", "t3")}
     req = spark.createDataFrame([
         (1, T0, " ana@example.com", tok["t1"]), (2, T0 + dt.timedelta(minutes=5), "ANA@example.com", tok["t2"]),
-        (3, T0, "b@example.com", tok["t3"]), (4, T0, "nobody@example.com", "zz"),
+        (3, T0, "b@example.com", tok["t3"]), (4, T0, "nobody@example.com", "zz"), (5, T0, "Cap@example.com", "cc"),
     ], "seq long, ts timestamp, email string, token_hash string")
     red = spark.createDataFrame([(T0 + dt.timedelta(minutes=20), tok["t2"]), (T0 + dt.timedelta(hours=2), tok["t3"])],
                                 "ts timestamp, token_hash string")

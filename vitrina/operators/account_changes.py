@@ -91,13 +91,14 @@ def resolve_identities(users: DataFrame, logins: DataFrame) -> DataFrame:
 def current_tokens(users: DataFrame, requests: DataFrame, redemptions: DataFrame, as_of: str, purge: bool = False) -> DataFrame:
     """Compacts the reset-token log to one live token per user.
 
-    ``requests`` (seq, ts, email, token_hash) match users by lower-cased,
-    trimmed e-mail; unknown addresses are ignored.  A user's newest request
+    ``requests`` (seq, ts, email, token_hash) match users whose stored e-mail
+    equals the requested one lower-cased and trimmed (a stored address with
+    capitals is not found, as in the shop); unknown addresses are ignored.  A user's newest request
     replaces the earlier ones and lasts one hour.  ``redemptions`` (ts,
     token_hash) stamp ``used_at`` on the first use inside the token's lifetime.
     With ``purge``, tokens more than a day past expiry at ``as_of`` are dropped.
     """
-    u = users.select(F.col("id").alias("user_id"), F.lower(trim_ws(F.col("email"))).alias("_key"))
+    u = users.select(F.col("id").alias("user_id"), F.col("email").alias("_key"))
     req = requests.withColumn("_key", F.lower(trim_ws(F.col("email")))).join(u, "_key")
     live = req.groupBy("user_id").agg(latest(F.struct("token_hash", "ts"), F.col("seq")).alias("t")).select(
         "user_id", F.col("t.token_hash").alias("token_hash"), F.col("t.ts").alias("created_at"),
