@@ -269,3 +269,16 @@ def test_resolve_identities(spark):
     assert got == {1: (1, "attached_provider_id", None, None), 2: (2, "matched_provider_id", None, None),
                    3: (103, "created", "", "N"), 4: (103, "matched_provider_id", None, None),
                    5: (103, "matched_email", None, None)}
+
+
+def test_register_users(spark):
+    users = frame(spark, "accounts", [{"id": 1, "email": "Old@example.com"}, {"id": 2, "email": "b@example.com"}])
+    # Sign-ups are made up for the test.
+    s = spark.createDataFrame([
+        (1, T0, 11, "B@example.com", "B", None, None), (2, T0, 12, "old@example.com", "O", None, None),
+        (3, T0, 13, " new@example.com", "N", None, None), (4, T0, 14, "NEW@example.com", "N2", None, None),
+        (5, T0, 15, " new@example.com", "N3", None, None), (6, T0, 16, None, "x", None, None),
+    ], "seq long, ts timestamp, new_id long, email string, first_name string, last_name string, phone string")
+    got = {r["seq"]: (r["user_id"], r["outcome"]) for r in acc.register_users(users, s).collect()}
+    assert got == {1: (None, "email_taken"), 2: (12, "registered"), 3: (13, "registered"), 4: (14, "registered"),
+                   5: (None, "email_taken"), 6: (None, "missing_email")}

@@ -23,19 +23,22 @@ PRODUCT_LINK_PREFIX = "/producto/"
 def register_users(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Outcome of each sign-up (seq, ts, new_id, email, first_name, last_name, phone).
 
-    The e-mail is lower-cased but not trimmed.  The first sign-up of an address
-    not yet registered is accepted as a customer; any other is rejected as
-    ``email_taken``.  Credentials are not part of the output.
+    The e-mail is required and lower-cased but not trimmed.  The first sign-up
+    of an address not yet stored is accepted as a customer; any other is
+    rejected as ``email_taken``.  Stored addresses are compared as stored, so
+    an older account kept with capitals does not block its lower-cased form,
+    as in the shop.  Credentials are not part of the output.
     """
     s = signups.withColumn("email_key", F.lower("email"))
-    first = s.groupBy("email_key").agg(F.min("seq").alias("_first"))
-    taken = users.select(F.lower("email").alias("email_key"), F.lit(True).alias("_taken")).distinct()
-    j = s.join(first, "email_key").join(taken, "email_key", "left")
-    accepted = F.col("_taken").isNull() & (F.col("seq") == F.col("_first"))
+    first = s.where(F.col("email_key").isNotNull()).groupBy("email_key").agg(F.min("seq").alias("_first"))
+    taken = users.select(F.col("email").alias("email_key"), F.lit(True).alias("_taken")).distinct()
+    j = s.join(first, "email_key", "left").join(taken, "email_key", "left")
+    missing = F.col("email_key").isNull() | (F.col("email_key") == "")
+    accepted = ~missing & F.col("_taken").isNull() & (F.col("seq") == F.col("_first"))
+    outcome = F.when(missing, "missing_email").when(accepted, "registered").otherwise("email_taken")
     return j.select(
         "seq", F.when(accepted, F.col("new_id")).alias("user_id"), F.col("email_key").alias("email"), "first_name",
-        "last_name", "phone", F.when(accepted, F.lit("customer")).alias("role"),
-        F.when(accepted, F.lit("registered")).otherwise(F.lit("email_taken")).alias("outcome"),
+        "last_name", "phone", F.when(accepted, F.lit("customer")).alias("role"), outcome.alias("outcome"),
         F.col("ts").alias("created_at"),
     )
 
