@@ -282,3 +282,30 @@ def test_register_users(spark):
     got = {r["seq"]: (r["user_id"], r["outcome"]) for r in acc.register_users(users, s).collect()}
     assert got == {1: (None, "email_taken"), 2: (12, "registered"), 3: (13, "registered"), 4: (14, "registered"),
                    5: (None, "email_taken"), 6: (None, "missing_email")}
+
+
+def test_upsert_coupons_rules(spark):
+    coupons = frame(spark, "coupons", [{"id": 1, "code": "OLD", "discount_type": "fixed", "discount_value": D("5"),
+                                        "min_order_eur": D("10"), "max_uses": 5, "max_uses_per_user": 2, "uses_count": 3,
+                                        "is_active": True}])
+    cols = ("seq long, ts timestamp, op string, coupon_id long, new_id long, code string, description string, "
+            "discount_type string, discount_value decimal(10,2), min_order_eur decimal(10,2), max_uses int, "
+            "max_uses_per_user int, valid_from timestamp, valid_until timestamp, is_active boolean")
+    changes = spark.createDataFrame([
+        (1, T0, "create", None, 10, "new10", "", "percent", D("10"), None, 0, 0, None, None, False),
+        (2, T0, "create", None, 11, "NEW10", "dup", "percent", D("10"), None, None, None, None, None, None),
+        (3, T0, "create", None, 12, "old", "taken", "fixed", D("1"), None, None, None, None, None, None),
+        (4, T0, "create", None, 13, "BAD", "type", "bogus", D("1"), None, None, None, None, None, None),
+        (5, T0, "update", 1, None, None, "upd", "percent", D("20"), None, 0, None, None, None, None),
+        (6, T0, "update", 99, None, None, "ghost", "percent", D("20"), None, None, None, None, None, None),
+    ], cols)
+    nxt, outcomes = oc.upsert_coupons(coupons, changes)
+    out = {r["seq"]: r["outcome"] for r in outcomes.collect()}
+    assert out == {1: "created", 2: "duplicate_code", 3: "duplicate_code", 4: "invalid_type", 5: "updated", 6: "not_found"}
+    rows = {r["id"]: r for r in nxt.collect()}
+    new = rows[10]
+    assert (new["code"], new["description"], new["min_order_eur"], new["max_uses"], new["max_uses_per_user"],
+            new["is_active"], new["uses_count"]) == ("NEW10", None, D("0.00"), None, 1, True, 0)
+    old = rows[1]
+    assert (old["code"], old["discount_type"], old["min_order_eur"], old["max_uses"], old["max_uses_per_user"],
+            old["is_active"], old["uses_count"]) == ("OLD", "percent", D("0.00"), None, 1, True, 3)

@@ -74,13 +74,16 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     new_id (creates), code and the rule fields.  A create upper-cases the code,
     needs a known discount type and a code not used before (in the table or by
     an earlier create); ``max_uses`` 0 means unlimited, a per-user limit of 0 or
-    NULL becomes 1, and the coupon is active unless explicitly false.  An update
-    replaces every rule field of an existing coupon with the same defaults, and
-    never the code or the use counter; the last update wins.
+    NULL becomes 1, a missing minimum order is 0, an empty description is
+    NULL, and a new coupon is always active.  An update replaces every rule
+    field of an existing coupon with the same defaults (active unless
+    explicitly false), and never the code or the use counter; the last update
+    wins.
     """
     norm = changes.select(
-        "seq", "ts", "op", "coupon_id", "new_id", F.upper(F.col("code")).alias("code"), "description",
-        "discount_type", "discount_value", "min_order_eur",
+        "seq", "ts", "op", "coupon_id", "new_id", F.upper(F.col("code")).alias("code"),
+        F.nullif(F.col("description"), F.lit("")).alias("description"),
+        "discount_type", "discount_value", F.coalesce(F.col("min_order_eur"), F.lit(0)).alias("min_order_eur"),
         F.when(F.col("max_uses") != 0, F.col("max_uses")).alias("max_uses"),
         F.when(F.coalesce("max_uses_per_user", F.lit(0)) == 0, F.lit(1)).otherwise(F.col("max_uses_per_user")).alias(
             "max_uses_per_user"
@@ -103,8 +106,8 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
         )
     )
     created = create_checks.where(F.col("outcome") == "created").select(
-        F.col("new_id").alias("id"), "code", *COUPON_RULE_FIELDS, F.lit(0).alias("uses_count"),
-        F.col("ts").alias("created_at"),
+        F.col("new_id").alias("id"), "code", *[c for c in COUPON_RULE_FIELDS if c != "is_active"],
+        F.lit(True).alias("is_active"), F.lit(0).alias("uses_count"), F.col("ts").alias("created_at"),
     )
     updates = norm.where((F.col("op") == "update") & F.col("discount_type").isin(*DISCOUNT_TYPES))
     existing_ids = coupons.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_exists"))
@@ -143,7 +146,12 @@ def upsert_reviews(reviews: DataFrame, submissions: DataFrame, products: DataFra
     refreshed).
     """
     active = products.where(F.col("is_active")).select(F.col("id").alias("product_id"))
-    ok = submissions.where(F.col("rating").between(*RATING_RANGE)).join(active, "product_id", "left_semi")
+    ok = (
+        submissions.where(F.col("rating").between(*RATING_RANGE))
+        .join(active, "product_id", "left_semi")
+        .withColumn("title", F.nullif(F.col("title"), F.lit("")))
+        .withColumn("body", F.nullif(F.col("body"), F.lit("")))
+    )
     keys = ["product_id", "user_id"]
     per_pair = ok.groupBy(*keys).agg(
         earliest(F.struct("new_id", "ts"), F.col("seq")).alias("_first"),
