@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.arrays import desc_ts_key, ordered_list
+from vitrina.functions.joins import left_join_keyed
 from vitrina.functions.text import EMAIL_SHAPE, trim_ws
 from vitrina.functions.time import SHOP_ZONE, instant, local_date
 from vitrina.operators.outbox import notification_outbox
@@ -166,7 +167,7 @@ def orders_page(
     p = payments.select("order_id", F.col("id").alias("payment_id"), F.col("status").alias("payment_status"))
     rows = (
         head.join(p.join(head.select("order_id"), "order_id", "left_semi"), "order_id", "left")
-        .join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id", "left")
+        .transform(lambda o: left_join_keyed(o, accounts.select(F.col("id").alias("user_id"), "email"), "user_id"))
     )
     keys = desc_ts_key(F.col("created_at")) + [-F.col("order_id"), F.col("payment_id").isNotNull(), F.col("payment_id")]
     fields = [
@@ -206,7 +207,8 @@ def validate_shipping_addresses(orders: DataFrame, accounts: DataFrame) -> DataF
     """
     j = orders.select(
         F.col("id").alias("order_id"), "user_id", "guest_email", *[c for c, _ in ADDRESS_FIELDS if c != "email"]
-    ).join(accounts.select(F.col("id").alias("user_id"), F.col("email").alias("account_email")), "user_id", "left")
+    ).transform(lambda o: left_join_keyed(
+        o, accounts.select(F.col("id").alias("user_id"), F.col("email").alias("account_email")), "user_id"))
     vals = {}
     for col, _ in ADDRESS_FIELDS:
         raw = F.coalesce("account_email", "guest_email") if col == "email" else F.col(col)
@@ -294,7 +296,7 @@ def order_confirmations(
         "created_at",
     ).join(per_order, "order_id")
     o = notification_outbox(o, sent_log, ["order_id"])
-    o = o.join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id", "left").select(
+    o = left_join_keyed(o, accounts.select(F.col("id").alias("user_id"), "email"), "user_id").select(
         "order_id", "event_id", F.coalesce("email", "guest_email").alias("email"), "total_eur", "shipping_eur",
         "discount_eur", "created_at",
     ).where(F.col("email").isNotNull())
@@ -408,4 +410,4 @@ def order_documents(
         "order_id", F.col("id").alias("payment_id"), F.col("status").alias("payment_status"), "payment_method",
         "card_brand", "card_last4",
     )
-    return with_lines(o.join(buyers, "user_id", "left").join(pays, "order_id", "left"), per_order)
+    return with_lines(left_join_keyed(o, buyers, "user_id").join(pays, "order_id", "left"), per_order)
