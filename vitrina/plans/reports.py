@@ -74,3 +74,9 @@ def coupon_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Buyers who used a coupon more often than its per-user limit allows."""
     t = shop(spark, root)
     return sales.coupon_limit_breaches(t.shop_orders, t.coupons)
+
+
+def checkout_conversion_time(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts started per day by how soon they were paid."""
+    t = shop(spark, root)
+    return sales.checkout_conversion_time(t.shop_orders, t.payments)
