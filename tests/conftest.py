@@ -35,9 +35,9 @@ def duck01(sf01):
 _DUCKS: dict = {}
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "sf0.1"])
 def data_root(request):
-    """The table folders every reference-SQL comparison runs on: a regular scale and the odd tables."""
+    """The table folders every reference-SQL comparison runs on: two regular scales and the odd tables."""
     from tests.oracle import data_dir
 
     return data_dir(request.param)

@@ -33,7 +33,7 @@ q AS (
   LEFT JOIN rates r ON r.currency = o.currency),
 d AS (
   SELECT *, CAST(CASE WHEN coupon_id IS NULL THEN 0
-                      WHEN discount_type = 'percent' THEN round(subtotal * discount_value / 100, 2)
+                      WHEN discount_type = 'percent' THEN round(subtotal * discount_value * 0.01, 2)
                       ELSE least(discount_value, subtotal) END AS DECIMAL(12,2)) AS discount
   FROM q),
 t AS (

@@ -35,7 +35,7 @@ q AS (
 t AS (
   SELECT *, CAST(subtotal + shipping - discount AS DECIMAL(12,2)) AS total FROM (
     SELECT *, CAST(CASE WHEN coupon_id IS NULL THEN 0
-                        WHEN discount_type = 'percent' THEN round(subtotal * discount_value / 100, 2)
+                        WHEN discount_type = 'percent' THEN round(subtotal * discount_value * 0.01, 2)
                         ELSE least(discount_value, subtotal) END AS DECIMAL(12,2)) AS discount FROM q))
 SELECT cart_id, items AS items_compact, CAST(total AS VARCHAR) AS total_eur, CAST(shipping AS VARCHAR) AS shipping_eur,
        CAST(discount AS VARCHAR) AS discount_eur, coalesce(CAST(coupon_id AS VARCHAR), '') AS coupon_id,

@@ -21,7 +21,7 @@ v AS (
                  WHEN user_id IS NOT NULL AND max_uses_per_user IS NOT NULL AND used > 0 AND used >= max_uses_per_user
                    THEN 'already_used'
                  ELSE 'valid' END AS verdict,
-            CAST(CASE WHEN discount_type = 'percent' THEN round(total * discount_value / 100, 2)
+            CAST(CASE WHEN discount_type = 'percent' THEN round(total * discount_value * 0.01, 2)
                       ELSE least(discount_value, total) END AS DECIMAL(12,2)) AS d
   FROM j)
 SELECT request_id, verdict, coupon_id,
