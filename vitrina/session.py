@@ -30,17 +30,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for snapshots, sent logs, streaming checkpoints and intermediate tables.
 
-    Jobs that write snapshots, sent logs or streaming checkpoints put them
-    under this folder.  It must be set on the session (or the context); the
-    jobs never invent a machine-local folder.
+    It is the one the cluster names in ``spark.checkpoint.dir``, or else the
+    one set on the context; without either, a folder in the session's
+    warehouse, which all executors reach as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
