@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ class WordEncoder:
     known words is emptied when it has ``capacity`` of them.
     """
 
-    def __init__(self, vocabulary: bytes, capacity: int = 400_000):
+    def __init__(self, vocabulary: bytes, capacity: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -47,12 +48,18 @@ class WordEncoder:
             pass
         if len(self.known) > self.capacity:
             self.known.clear()
-        new = list(set(pieces) - self.known.keys())
+        new = [piece for piece in set(pieces) if piece not in self.known]
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, self.dtype).tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.dtype)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: bytes) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(vocabulary)
+
+
 def file_system(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
@@ -140,7 +147,7 @@ def write_token_files(
     target = folder.rstrip("/")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         task = TaskContext.get()
         fs, base = file_system(target)
         fs.create_dir(base)
