@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -10,47 +9,67 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.llm.bpe import PATTERN
 from vitrina.llm.common import stored
 from vitrina.session import run_folder
 
 #: A place between a character that is no white space and plain white space: every pre-token ends there.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?=[ \n\t\r])")
+BEFORE_BLANK = re.compile(r"[\s\0] |\0")
 INDEX = "doc_id long, file string, position long, n_tokens long"
 
 
+#: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, the others as characters from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
+
+
+def pieces_of(text: str) -> list[str]:
+    """``text`` cut at such places; single blanks between words are cut at by plain string functions."""
+    return BETWEEN_WORDS.split(text) if BEFORE_BLANK.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class WordEncoder:
     """Encodes texts with the `tokenizers` library, each different word once.
 
     Byte-level BPE never merges across the start of a white-space run, so a
-    text's ids are those of its pieces cut at these places.  The memory of
-    known words is emptied when it has ``capacity`` of them.
+    text's ids are those of its pieces.  A new piece is split into pre-tokens,
+    and each new one goes through the tokenizer's model.
+    The memory of known ones is emptied when it has ``capacity`` of either.
     """
 
-    def __init__(self, vocabulary: bytes, capacity: int = 600_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, vocabulary: bytes, capacity: int = 500_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
+        tokenizer = Tokenizer.from_str(vocabulary.decode())
+        if tokenizer.normalizer is not None:
+            raise ValueError("a tokenizer that changes texts first can't encode them word by word")
+        self.model, self.split = tokenizer.model, regex.compile(PATTERN).findall
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.tokens: dict[str, bytes] = {}
         self.capacity = capacity
 
+    def _token(self, token: str) -> bytes:
+        found = self.tokens.get(token)
+        if found is None:
+            ids = [t.id for t in self.model.tokenize(token.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            found = self.tokens[token] = b"".join(i.to_bytes(self.dtype.itemsize, "little") for i in ids)
+        return found
+
     def encode(self, text: str) -> np.ndarray:
-        pieces = BETWEEN_WORDS.split(text)
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.dtype)
-        except KeyError:
-            pass
-        if len(self.known) > self.capacity:
+        pieces = pieces_of(text)
+        if max(len(self.known), len(self.tokens)) > self.capacity:
             self.known.clear()
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+            self.tokens.clear()
+        for piece in pieces:
+            if piece not in self.known:
+                self.known[piece] = b"".join([self._token(token) for token in self.split(piece)])
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.dtype)
 
 
