@@ -92,7 +92,7 @@ class Signature:
 def _version(version: str) -> str:
     if not version:
         return ""
-    return "(?: version| v)? " + version.replace(".0", "(?: 0)?").replace(".", " ").replace("-", " ")
+    return "(?: version)? (?:v ?)?" + version.replace(".0", "(?: 0)?").replace(".", " ").replace("-", " ")
 
 
 def signatures() -> list[Signature]:

@@ -66,7 +66,7 @@ class Model:
         return means[best] + self.bias[1] - self.bias[0], at[best]
 
 
-def train(texts: list[str | None], labels: list[int], passage: int = 16, dim: int = 8, buckets: int = 1 << 17,
+def train(texts: list[str | None], labels: list[int], passage: int = 8, dim: int = 8, buckets: int = 1 << 17,
           steps: int = 3_000, rate: float = 0.2, seed: int = 7) -> Model:
     """Fits vectors and softmax jointly by gradient steps on the passage of each text that looks most toxic.
 
@@ -85,13 +85,15 @@ def train(texts: list[str | None], labels: list[int], passage: int = 16, dim: in
     begin = np.cumsum(sizes) - sizes
     lengths, flat, target = np.array([len(d) for d in docs]), np.concatenate([*docs, np.zeros(0, int)]), np.array(labels)
     first = np.cumsum(lengths) - lengths
+    share = 1 / np.bincount(target, minlength=2)[target]  # both labels are drawn equally often
+    share /= share.sum()
     seen = np.zeros(buckets)  # squared gradients so far: rare n-grams take larger steps
     epochs = -(-steps * 32 // max(len(docs), 1))
     for epoch in range(epochs):
         margins = model.vectors @ (model.weights[:, 1] - model.weights[:, 0])
         scores = np.bincount(owner[order], margins[bucket], minlength=len(names)) / np.maximum(sizes, 1)
         _, at = model.margins(scores[flat], lengths)
-        for batch in np.array_split(rng.permutation(len(docs)), max(1, len(docs) // 32)):
+        for batch in np.array_split(rng.choice(len(docs), len(docs), p=share), max(1, len(docs) // 32)):
             size = np.minimum(passage, first[batch] + lengths[batch] - at[batch])
             words = flat[_ranges(at[batch], size)]
             count = sizes[words]
@@ -116,7 +118,7 @@ def train(texts: list[str | None], labels: list[int], passage: int = 16, dim: in
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int = 3_000, clean: int = 6_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int = 2_000, clean: int = 4_000) -> DataFrame:
     """(text, toxic) of at most ``toxic`` and ``clean`` labelled documents, chosen by a hash of their ids."""
     by_hash = F.xxhash64("doc_id")
     picked = None
@@ -126,7 +128,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int = 3_000, clea
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic")
 
 
-def fit(docs: DataFrame, labels: DataFrame, toxic: int = 3_000, clean: int = 6_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, toxic: int = 2_000, clean: int = 4_000) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     It is fitted on the driver from a bounded sample: at most ``toxic`` and

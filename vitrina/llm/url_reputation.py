@@ -42,7 +42,7 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
 def _strength(groups: DataFrame, fallback: float = 2.0) -> tuple[float, float]:
     """Mean and strength (a + b) of the beta distribution behind (n, k) of many groups, by moments.
 
-    One row of sums reaches the driver.  With too few outcomes to tell, the
+    Two rows of sums reach the driver.  With too few outcomes to tell, the
     mean is 0.5 and the strength ``fallback``.
     """
     s = groups.where("n > 0").agg(
@@ -58,6 +58,8 @@ def _strength(groups: DataFrame, fallback: float = 2.0) -> tuple[float, float]:
     between = s["kk_n"] - s["k"] ** 2 / s["n"]
     rho = (between - (s["groups"] - 1) * mean * (1 - mean)) / (spare - s["groups"] + 1 or 1) / (mean * (1 - mean))
     rho = min(max(rho, 0.01), 0.99)
+    weight = F.col("n") / (1 + (F.col("n") - 1) * rho)  # pages of one group tell less the more groups differ
+    mean = groups.where("n > 0").agg(F.sum(weight * F.col("k") / F.col("n")) / F.sum(weight)).first()[0]
     return mean, (1 - rho) / rho
 
 
