@@ -118,15 +118,14 @@ def test_stock_bands(spark):
     assert got == ["pocas_unidades", "sin_stock", "pocas_unidades", "stock_bajo", "stock_bajo", "disponible", "disponible"]
 
 
-@pytest.mark.parametrize("sequential_limit", [1_000_000, 1])
-def test_rate_limit_window_anchored_at_first_hit(spark, monkeypatch, sequential_limit):
+def test_rate_limit_window_anchored_at_first_hit(spark, monkeypatch):
     monkeypatch.setattr(traffic, "GENERAL_POLICY", ("general", 60, 2))
     t0 = dt.datetime(2026, 1, 1)
     rows = [(i + 1, t0 + dt.timedelta(seconds=s), "GET", "/api/x", "1.2.3.4", None, None, None)
             for i, s in enumerate([0, 10, 59, 60, 61, 130])]
     rows.append((3, t0 + dt.timedelta(seconds=59), "GET", "/api/x", "1.2.3.4", None, None, None))  # a repeated row
     log = spark.createDataFrame(rows, SCHEMAS["request_log"])
-    denied = traffic.rate_limit_audit(log, sequential_limit).collect()
+    denied = traffic.rate_limit_audit(log).collect()
     assert [(r["request_id"], r["hit_number"], r["retry_after_s"]) for r in denied] == [(3, 3, 1)]
 
 
@@ -139,9 +138,8 @@ def test_rate_limit_route_policy_after_general(spark, monkeypatch):
     # Four quick POSTs later: the general policy refuses the fourth, which then does not count for login.
     rows += [(100 + i, t0 + dt.timedelta(hours=2, seconds=i), "POST", login, "9.9.9.9", None, None, None) for i in range(4)]
     log = spark.createDataFrame(rows, SCHEMAS["request_log"])
-    for limit in (1_000_000, 2):
-        got = sorted((r["request_id"], r["policy"], r["hit_number"]) for r in traffic.rate_limit_audit(log, limit).collect())
-        assert got == [(11, "login", 11), (103, "general", 4)]
+    got = sorted((r["request_id"], r["policy"], r["hit_number"]) for r in traffic.rate_limit_audit(log).collect())
+    assert got == [(11, "login", 11), (103, "general", 4)]
 
 
 def test_client_from_forwarded_for(spark):

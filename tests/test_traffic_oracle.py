@@ -53,9 +53,23 @@ def test_order_total_quantiles_rank_within_one_percent(spark, sf01, duck01):
             assert lo - tol <= target <= hi + tol, (r["month"], q, v, lo, hi, target)
 
 
-def test_rate_limit_parallel_path_equals_sequential(spark, sf01):
-    from vitrina.operators.traffic import rate_limit_audit
-    from vitrina.sources.tables import read_table
+def test_windows_equal_a_replay_hit_by_hit(spark):
+    """Made-up hits of three keys, with quiet gaps, gaps of exactly one window, bursts and ties."""
+    import random
 
-    log = read_table(spark, sf01, "request_log")
-    assert_same(spark_rows(rate_limit_audit(log, sequential_limit=3)), spark_rows(rate_limit_audit(log)))
+    from pyspark.sql import functions as F
+
+    from vitrina.operators.rate_limits import anchored_windows
+
+    rng, hits, expected = random.Random(4), [], {}
+    for key in "abc":
+        t, start, count = 0, None, 0
+        for _ in range(400):
+            t += rng.choice([0, 1, 3, 9, 10, 25]) * 1_000_000
+            hits.append((len(hits), t, key))
+            start, count = (t, 1) if start is None or t >= start + 10_000_000 else (start, count + 1)
+            if count > 3:
+                expected[len(hits) - 1] = (count, -(-(start + 10_000_000 - t) // 1_000_000))
+    found = anchored_windows(spark.createDataFrame(hits, "request_id long, ts_us long, key string"), ["key"], F.lit(10), F.lit(3))
+    refused = found.where("retry_after_s is not null").collect()
+    assert {r.request_id: (r.hit_number, r.retry_after_s) for r in refused} == expected

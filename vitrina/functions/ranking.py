@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.session import run_folder
+from vitrina.sources.snapshots import write_and_read
+
 
 def global_rank(df: DataFrame, keys: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based position in the total order given by ascending ``keys``.
@@ -21,7 +24,11 @@ def global_rank(df: DataFrame, keys: list[Column], name: str = "rank", partition
     key_cols = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
     keyed = df.select("*", *key_cols)
     sort_keys = [F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))]
-    ranged = keyed.repartitionByRange(n, *sort_keys).withColumn("_range", F.spark_partition_id())
+    # Written once: planned again, the partitioning would sample other range boundaries.
+    ranged = write_and_read(
+        keyed.repartitionByRange(n, *sort_keys).withColumn("_range", F.spark_partition_id()),
+        run_folder(df.sparkSession, "ranking"),
+    )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: prefix sums over a sorted array of (range, size), no
     # window and no join needed; the array is as long as the partition count.

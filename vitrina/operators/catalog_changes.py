@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.functions.ids import derived_id
+
 
 # Defaults of a newly imported product.
 DEFAULT_STOCK = 0
@@ -32,14 +34,17 @@ def import_products(rows: DataFrame, categories: DataFrame, products: DataFrame)
 
     The category is resolved by slug (an unknown slug inserts nothing); stock
     defaults to 0, purity to '925', featured to false and active to true; a slug
-    already in the catalog, or used by an earlier row of the batch, is rejected.
+    already in the catalog, or inserted by an earlier row of the batch, is rejected,
+    and so is a row without a slug.
     """
     cats = categories.select(F.col("slug").alias("category_slug"), F.col("id").alias("category_id"))
     taken = products.select("slug", F.lit(True).alias("_taken"))
-    first = rows.groupBy("slug").agg(F.min("seq").alias("_first"))
+    known = rows.join(cats, "category_slug", "left_semi").where(F.col("slug").isNotNull())
+    first = known.groupBy("slug").agg(F.min("seq").alias("_first"))
     j = rows.join(cats, "category_slug", "left").join(taken, "slug", "left").join(first, "slug", "left")
     outcome = (
         F.when(F.col("category_id").isNull(), "unknown_category")
+        .when(F.col("slug").isNull(), "missing_slug")
         .when(F.col("_taken") | (F.col("seq") != F.col("_first")), "duplicate_slug")
         .otherwise("inserted")
     )
@@ -62,7 +67,7 @@ def expand_variants(products: DataFrame, size_lists: DataFrame) -> DataFrame:
     """
     j = products.select(F.col("id").alias("product_id"), "list_key").join(size_lists, "list_key")
     return j.select("product_id", "stock", F.posexplode("sizes").alias("sort_order", "name")).select(
-        (F.col("product_id") * F.lit(100) + F.col("sort_order")).alias("id"), "product_id", "name",
+        derived_id("variant", F.concat_ws("#", "product_id", "sort_order")).alias("id"), "product_id", "name",
         F.col("stock").cast("int").alias("stock"), F.lit(0).cast("decimal(10,2)").alias("price_extra"),
         F.col("sort_order").cast("int").alias("sort_order"),
     )
@@ -114,15 +119,14 @@ def append_images(images: DataFrame, uploads: DataFrame) -> DataFrame:
 def reorder_images(images: DataFrame, orderings: DataFrame) -> DataFrame:
     """Applies requested gallery orders (product_id, seq, image_ids array).
 
-    An image's position becomes its 0-based index in the latest list of its
-    product; unlisted images keep theirs and ids of another product are ignored.
+    An image's position becomes its 0-based index in the latest list that has
+    it; unlisted images keep theirs and ids of another product are ignored.
     """
     latest_list = (
-        orderings.groupBy("product_id")
-        .agg(F.max(F.struct("seq", "image_ids")).alias("_o"))
-        .select("product_id", F.posexplode("_o.image_ids").alias("_pos", "id"))
+        orderings.select("product_id", "seq", F.posexplode("image_ids").alias("_pos", "id"))
         .groupBy("product_id", "id")
-        .agg(F.min("_pos").alias("_pos"))
+        .agg(F.max(F.struct("seq", (-F.col("_pos")).alias("back"))).alias("_latest"))
+        .select("product_id", "id", (-F.col("_latest.back")).alias("_pos"))
     )
     j = images.join(latest_list, ["product_id", "id"], "left")
     return j.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.money import ORDER_STATUSES
@@ -247,6 +247,11 @@ def apply_deletes(
     )
     cols = ["seq", "kind", "target_id", "requester_id", "outcome"]
     outcomes = rv.select(*cols).unionByName(im.select(*cols)).unionByName(cp.select(*cols))
+    # Only the first successful delete of a row finds it; later requests come too late.
+    first = F.min(F.when(F.col("outcome") == "deleted", F.col("seq"))).over(Window.partitionBy("kind", "target_id"))
+    outcomes = outcomes.withColumn("_first", first).withColumn(
+        "outcome", F.when(F.col("seq") > F.col("_first"), "not_found").otherwise(F.col("outcome"))
+    ).drop("_first")
     gone = outcomes.where(F.col("outcome") == "deleted")
     return {
         "product_reviews": reviews.join(gone.where(F.col("kind") == "review").select(F.col("target_id").alias("id")), "id", "left_anti"),

@@ -2,36 +2,21 @@
 
 A policy (window ``W``, limit ``M``) opens a key's window at its first hit and
 reopens it at the first hit at or after the window's end; the hit number
-within the window decides.  Each window start depends on the previous one, so
-the natural algorithm is a sequential scan.  Two paths give the same answer:
-
-* keys with at most ``sequential_limit`` hits are scanned in order by
-  ``mapInPandas`` over partitions sorted by key and time;
-* larger keys are solved in parallel.  Every hit gets a pointer to the first
-  hit at or after its own time plus ``W`` (the start of the next window if a
-  window started at it).  The window starts are exactly the hits reachable
-  from the key's first hit along these pointers, found by pointer doubling in
-  ``log2(n)`` rounds of joins; a hit's window start is then the latest start at
-  or before it.  Ordering, pointers and running maxima are computed per
-  (key, time bucket), so one key holding a large share of all hits is spread
-  over many tasks.
-
-Keys whose hit count does not exceed ``M`` can never be refused and are
-dropped before either path.
+within the window decides.  Each window start depends on the previous one, but
+after a quiet gap of at least ``W`` a window always starts fresh.  Every key is
+therefore cut into runs at such gaps, runs of at most ``M`` hits are dropped
+because none of them can be refused, and the others are dealt out and scanned
+in order, in constant memory.
 """
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _US = 1_000_000
-# Keys with more hits than this are solved with pointer doubling.
-SEQUENTIAL_LIMIT = 1_000_000
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("hit_number", T.LongType()),
@@ -78,71 +63,25 @@ def key_positions(h: DataFrame, key: list[str]) -> DataFrame:
     ).drop("_local", "_off")
 
 
-def _next_pointers(h: DataFrame, key: list[str]) -> DataFrame:
-    """(key, _idx, _next): the first hit at or after this hit's time plus the window, NULL at the end."""
-    probes = h.select(
-        *key, (F.col("ts_us") + F.col("_w")).alias("_t"), F.lit(None).cast("long").alias("request_id"), "_w",
-        F.col("_idx").alias("_src"), F.lit(None).cast("long").alias("_dst"),
-    )
-    hits = h.select(*key, F.col("ts_us").alias("_t"), "request_id", "_w", F.lit(None).cast("long").alias("_src"),
-                    F.col("_idx").alias("_dst"))
-    u = probes.unionByName(hits).withColumn("_b", F.floor(F.col("_t") / F.col("_w")).cast("long"))
-    # A probe sorts before a hit at the same time, so "at or after" includes that hit.
-    order = [F.col("_t"), F.col("_dst").isNotNull(), F.col("request_id")]
-    following = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    u = u.withColumn("_in_bucket", F.first("_dst", ignorenulls=True).over(following))
-    firsts = u.groupBy(*key, "_b").agg(F.min("_dst").alias("_first"))
-    later = Window.partitionBy(*key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    after = firsts.select(*key, "_b", F.first("_first", ignorenulls=True).over(later).alias("_after"))
-    return (
-        u.where(F.col("_src").isNotNull())
-        .join(after, [*key, "_b"], "left")
-        .select(*key, F.col("_src").alias("_idx"), F.coalesce("_in_bucket", "_after").alias("_next"))
-    )
-
+def _busy_runs(h: DataFrame, key: list[str]) -> DataFrame:
+    """(key, _b, _run) of the runs with more than ``_m`` hits; ``_b`` is a time bucket as wide as the window.
 
-def _window_starts(ptr: DataFrame, key: list[str], rounds: int) -> DataFrame:
-    """(key, _idx) of the window starts: hits reachable from index 0 along the pointers (pointer doubling)."""
-    jump = ptr.select(*key, F.col("_idx").alias("_from"), F.col("_next").alias("_to")).where(F.col("_to").isNotNull())
-    reached = ptr.where(F.col("_idx") == 0).select(*key, F.col("_idx").alias("_node"))
-    for _ in range(rounds):
-        step = reached.join(jump.withColumnRenamed("_from", "_node"), [*key, "_node"]).select(*key, F.col("_to").alias("_node"))
-        reached = reached.unionByName(step).distinct().checkpoint()
-        twice = jump.alias("a").join(
-            jump.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key] + [F.col("a._to") == F.col("b._from")]
-        ).select(*[F.col(f"a.{k}").alias(k) for k in key], F.col("a._from").alias("_from"), F.col("b._to").alias("_to"))
-        jump = twice.checkpoint()
-    return reached.select(*key, F.col("_node").alias("_idx"))
-
-
-def _doubling(h: DataFrame, key: list[str], largest: int) -> DataFrame:
-    """Verdicts of large keys by pointer doubling (see the module docstring)."""
-    h = key_positions(h, key).checkpoint()
-    rounds = max(1, math.ceil(math.log2(max(largest, 2))))
-    starts = _window_starts(_next_pointers(h, key), key, rounds).withColumn("_is_start", F.lit(True))
-    marked = h.join(starts, [*key, "_idx"], "left").withColumn(
-        "_start", F.when(F.col("_is_start"), F.col("_idx"))
-    )
-    in_bucket = Window.partitionBy(*key, "_b").orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_start_here", F.max("_start").over(in_bucket))
-    per_bucket = marked.groupBy(*key, "_b").agg(F.max("_start").alias("_bmax"))
-    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*key, "_b", F.max("_bmax").over(earlier).alias("_carry"))
-    marked = marked.join(carried, [*key, "_b"]).withColumn("_s", F.coalesce("_start_here", "_carry"))
-    start_ts = h.select(*key, F.col("_idx").alias("_s"), F.col("ts_us").alias("_s_ts"))
-    out = marked.join(start_ts, [*key, "_s"])
-    n = F.col("_idx") - F.col("_s") + 1
-    wait = F.col("_s_ts") + F.col("_w") - F.col("ts_us")
-    return out.select(
-        "request_id", n.alias("hit_number"),
-        F.when(n > F.col("_m"), F.floor((wait + F.lit(_US - 1)) / F.lit(_US)).cast("long")).alias("retry_after_s"),
+    Hits of one bucket are never a window apart, so a run is made of whole
+    buckets and the gaps follow from each bucket's first and last hit.
+    """
+    buckets = h.groupBy(*key, "_b").agg(
+        F.min("ts_us").alias("_lo"), F.max("ts_us").alias("_hi"), F.count(F.lit(1)).alias("_c"),
+        F.max("_w").alias("_w"), F.max("_m").alias("_m"),
     )
+    in_key = Window.partitionBy(*key).orderBy("_b")
+    opens = F.when(F.col("_lo") - F.lag("_hi").over(in_key) >= F.col("_w"), 1).otherwise(0)
+    runs = buckets.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(in_key))
+    size = F.sum("_c").over(Window.partitionBy(*key, "_run"))
+    return runs.withColumn("_size", size).where(F.col("_size") > F.col("_m")).select(*key, "_b", "_run")
 
 
-def anchored_windows(
-    hits: DataFrame, key: list[str], window_s: Column, max_hits: Column, sequential_limit: int = SEQUENTIAL_LIMIT
-) -> DataFrame:
-    """Hit number and retry wait of every hit of the keys that can exceed their limit.
+def anchored_windows(hits: DataFrame, key: list[str], window_s: Column, max_hits: Column) -> DataFrame:
+    """Hit number and retry wait of every hit of the runs that can exceed their limit.
 
     ``hits`` has request_id and ts_us (µs) plus the ``key`` columns;
     ``window_s`` and ``max_hits`` are per-row columns, constant within a key.
@@ -150,19 +89,11 @@ def anchored_windows(
     refused hits.
     """
     h = hits.withColumn("_w", window_s.cast("long") * F.lit(_US)).withColumn("_m", max_hits.cast("long"))
-    sizes = h.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"), F.max("_m").alias("_kmax"))
-    contested = sizes.where(F.col("_size") > F.col("_kmax")).select(*key, "_size")
-    h = h.join(contested, key).checkpoint()
-    small = h.where(F.col("_size") <= sequential_limit)
-    scanned = (
-        small.withColumn("_key", F.to_json(F.struct(*key)))
-        .select("_key", "request_id", "ts_us", "_w", "_m")
+    h = h.withColumn("_b", F.floor(F.col("ts_us") / F.col("_w")).cast("long"))
+    return (
+        h.join(_busy_runs(h, key), [*key, "_b"])
+        .select(F.to_json(F.struct(*key, "_run")).alias("_key"), "request_id", "ts_us", "_w", "_m")
         .repartition("_key")
         .sortWithinPartitions("_key", "ts_us", "request_id")
         .mapInPandas(_scan_partition, VERDICT_SCHEMA)
     )
-    largest = h.agg(F.max("_size")).first()[0] or 0
-    if largest <= sequential_limit:
-        return scanned
-    big = h.where(F.col("_size") > sequential_limit).drop("_size")
-    return scanned.unionByName(_doubling(big, key, largest))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.text import client_of
-from vitrina.operators.rate_limits import SEQUENTIAL_LIMIT, anchored_windows
+from vitrina.operators.rate_limits import anchored_windows
 
 # Rate-limit policies: (name, window seconds, max hits per window).  The general
 # policy sees every request first; a request it refuses goes no further.
@@ -119,12 +119,12 @@ def route_column(path: Column, index: int) -> Column:
     return out
 
 
-def rate_limit_audit(log: DataFrame, sequential_limit: int | None = None) -> DataFrame:
+def rate_limit_audit(log: DataFrame) -> DataFrame:
     """Every request of the log the shop's rate limits would refuse, with its policy, hit number and retry wait."""
-    return rate_limit_denials(unique_hits(log), sequential_limit)
+    return rate_limit_denials(unique_hits(log))
 
 
-def rate_limit_denials(hits: DataFrame, sequential_limit: int | None = None) -> DataFrame:
+def rate_limit_denials(hits: DataFrame) -> DataFrame:
     """Refused requests among ``hits`` (request_id, ts_us, method, path, client; one row per request).
 
     The general policy replays every request per (path, client); the POST
@@ -133,12 +133,11 @@ def rate_limit_denials(hits: DataFrame, sequential_limit: int | None = None) ->
     (:func:`vitrina.operators.rate_limits.anchored_windows`).
     """
 
-    limit = sequential_limit or SEQUENTIAL_LIMIT
     key = ["path", "client"]
     # Every layer reads the hits several times; the written copy is read instead of the plan that made it.
     hits = hits.checkpoint()
     gname, gw, gmax = GENERAL_POLICY
-    general = anchored_windows(hits, key, F.lit(gw), F.lit(gmax), limit)
+    general = anchored_windows(hits, key, F.lit(gw), F.lit(gmax))
     refused = general.where(F.col("retry_after_s").isNotNull())
     denied_general = hits.join(refused, "request_id").select(
         "request_id", F.lit(gname).alias("policy"), "path", "client", F.timestamp_micros("ts_us").alias("ts"),
@@ -147,7 +146,7 @@ def rate_limit_denials(hits: DataFrame, sequential_limit: int | None = None) ->
     routed = hits.where((F.col("method") == "POST") & route_column(F.col("path"), 1).isNotNull()).join(
         refused.select("request_id"), "request_id", "left_anti"
     )
-    per_route = anchored_windows(routed, key, route_column(F.col("path"), 2), route_column(F.col("path"), 3), limit)
+    per_route = anchored_windows(routed, key, route_column(F.col("path"), 2), route_column(F.col("path"), 3))
     denied_route = routed.join(per_route.where(F.col("retry_after_s").isNotNull()), "request_id").select(
         "request_id", route_column(F.col("path"), 1).alias("policy"), "path", "client",
         F.timestamp_micros("ts_us").alias("ts"), "hit_number", "retry_after_s",

@@ -7,8 +7,10 @@ and its status history in Spark's state store and sets an event-time timer at
 the deadline; when the watermark passes the deadline the latest status at or
 before it decides (a checkout start implies the order was pending, so no
 earlier status means pending).  Rows later than the watermark are dropped by
-Spark, events for an order that was already decided are ignored, and the
-order's state is dropped a retention period after its deadline.
+Spark, events for an order that was already decided are ignored.  What is
+known of an order stays in the state store: until its checkout starts its
+status history, and once it is decided a mere mark, so that it never gets a
+second alert.
 """
 
 from __future__ import annotations
@@ -25,8 +27,6 @@ from vitrina.operators.changes import latest
 from vitrina.sources.snapshots import read_or_empty
 
 DEFAULT_DELAY_HOURS = 2
-# How long a decided order's state is kept to ignore stragglers.
-RETENTION_HOURS = 48
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -77,7 +77,6 @@ def _decide(order_id: int, first_start: int, ts: list, seq: list, status: list,
 
 def _track(delay_hours: int):
     delay_us = delay_hours * 3600 * 1_000_000
-    retention_ms = RETENTION_HOURS * 3600 * 1000
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         order_id = int(key[0])
@@ -88,13 +87,9 @@ def _track(delay_hours: int):
             first, ts, seq, status, decided = None, [], [], [], False
         if state.hasTimedOut:
             if decided or first is None:
-                state.remove()
                 return
             out = _decide(order_id, first, ts, seq, status, delay_us)
             state.update((first, [], [], [], True))
-            state.setTimeoutTimestamp(
-                max(int((first + delay_us) // 1000) + retention_ms, state.getCurrentWatermarkMs() + 1)
-            )
             if out is not None:
                 yield out
             return
@@ -113,8 +108,6 @@ def _track(delay_hours: int):
         state.update((first, ts, seq, status, False))
         if first is not None:
             state.setTimeoutTimestamp(max(int((first + delay_us) // 1000), state.getCurrentWatermarkMs() + 1))
-        else:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_ms)
 
     return fn
 

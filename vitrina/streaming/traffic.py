@@ -12,23 +12,17 @@ from vitrina.streaming.sinks import latest_versions, run_available, versioned_si
 VOLUME_KEYS = ["minute", "route", "client"]
 
 
-def client_minute_counts(log_stream: DataFrame, lateness: str | None = None) -> DataFrame:
+def client_minute_counts(log_stream: DataFrame) -> DataFrame:
     """Distinct requests per (minute, route, client).
 
     Repeated shipments of a request are identical rows, so a request id is
-    dropped when seen again.  Without ``lateness`` the dedup state keeps every
-    id, because a row may arrive arbitrarily late, and the counts are exact.
-    With a ``lateness`` bound (e.g. '2 days') the state only holds ids within
-    that bound of the newest event time and rows later than it are dropped.
+    dropped when seen again.  The dedup state keeps every id, because a row may
+    arrive arbitrarily late, and the counts are exact.
     Counting per client keeps both final figures exact: requests are the sum
     over clients and clients the number of rows.
     """
-    if lateness:
-        deduped = log_stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        deduped = log_stream.dropDuplicates(["request_id"])
     return (
-        deduped
+        log_stream.dropDuplicates(["request_id"])
         .select(
             F.date_trunc("minute", "ts").alias("minute"), route_of(F.col("path")).alias("route"),
             client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
@@ -44,9 +38,7 @@ def volume_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def run_request_volume(
-    spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str, lateness: str | None = None
-) -> DataFrame:
+def run_request_volume(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Runs the request-volume stream over everything available and returns requests and clients per minute and route."""
-    run_available(client_minute_counts(log_stream, lateness), checkpoint, versioned_sink(out))
+    run_available(client_minute_counts(log_stream), checkpoint, versioned_sink(out))
     return volume_from_counts(latest_versions(spark, out, VOLUME_KEYS, VOLUME_KEYS + ["requests"]))
