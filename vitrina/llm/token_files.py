@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ def pieces_of(text: str) -> list[str]:
     return BETWEEN_WORDS.split(text) if BEFORE_BLANK.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
+def _packed(kind: str, ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}{kind}", *ids)
+
+
 class WordEncoder:
     """Encodes texts with the `tokenizers` library, each different word once.
 
@@ -43,7 +48,7 @@ class WordEncoder:
     The memory of known ones is emptied when it has ``capacity`` of either.
     """
 
-    def __init__(self, vocabulary: bytes, capacity: int = 500_000):
+    def __init__(self, vocabulary: bytes, capacity: int = 1_000_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary.decode())
@@ -51,6 +56,7 @@ class WordEncoder:
             raise ValueError("a tokenizer that changes texts first can't encode them word by word")
         self.model, self.split = tokenizer.model, regex.compile(PATTERN).findall
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
+        self.pack = partial(_packed, "H" if self.dtype.itemsize == 2 else "I")
         self.known: dict[str, bytes] = {}
         self.tokens: dict[str, bytes] = {}
         self.capacity = capacity
@@ -58,8 +64,8 @@ class WordEncoder:
     def _token(self, token: str) -> bytes:
         found = self.tokens.get(token)
         if found is None:
-            ids = [t.id for t in self.model.tokenize(token.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
-            found = self.tokens[token] = b"".join(i.to_bytes(self.dtype.itemsize, "little") for i in ids)
+            visible = token.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            found = self.tokens[token] = self.pack([t.id for t in self.model.tokenize(visible)])
         return found
 
     def encode(self, text: str) -> np.ndarray:
