@@ -6,7 +6,7 @@ from tests.oracle import assert_same, duck_rows, spark_rows
 from vitrina.operators import sql
 from vitrina.plans import reports, traffic
 
-NAMES = ["event_delivery_lag", "top_clients_approx", "rate_limit_audit"]
+NAMES = ["event_delivery_lag", "top_clients_approx", "rate_limit_audit", "site_visits"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -7,7 +7,7 @@ else the proxy peer, else 'unknown'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,3 +152,46 @@ def rate_limit_denials(hits: DataFrame) -> DataFrame:
         F.timestamp_micros("ts_us").alias("ts"), "hit_number", "retry_after_s",
     )
     return denied_general.unionByName(denied_route)
+
+
+def site_visits(log: DataFrame, pause_s: int = 30 * 60) -> DataFrame:
+    """Visits: runs of a client's requests without a pause of more than ``pause_s`` seconds.
+
+    ``furthest`` tells how close a visit came to an order: none, product,
+    payment or order.  Requests are first joined to pieces inside single
+    hours, then the pieces, of which an hour has only a few, to visits; a
+    client with very many requests is thus spread over as many tasks as it has
+    hours, and no task holds more than one hour of it.
+    """
+    path = F.regexp_replace("path", r"/\z", "")
+    post = F.col("method") == "POST"
+    product = F.when((F.col("method") == "GET") & path.rlike(r"\A/api/products/[^/]+\z"), path)
+    hits = unique_hits(log).select(
+        "client", "ts_us", F.floor(F.col("ts_us") / 3_600_000_000).alias("hour"), product.alias("product"),
+        (post & (path == "/api/payments/confirm-order")).alias("ordered"),
+        (post & (path == "/api/payments/create-intent")).alias("paying"),
+    )
+
+    def with_run(df: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
+        """Adds ``name``: the first time of the run that a row belongs to."""
+        order = Window.partitionBy(*keys).orderBy(start)
+        previous = F.lag(end).over(order)
+        opens = previous.isNull() | (F.col(start) - previous > pause_s * 1_000_000)
+        marked = df.withColumn("_opened", F.when(opens, F.col(start)))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return marked.withColumn(name, F.max("_opened").over(so_far)).drop("_opened")
+
+    parts = with_run(hits, ["client", "hour"], "ts_us", "ts_us", "piece").groupBy("client", "hour", "piece", "product").agg(
+        F.count("*").alias("n"), F.max("ts_us").alias("until"), F.max("ordered").alias("ordered"), F.max("paying").alias("paying")
+    )
+    pieces = parts.groupBy("client", "piece").agg(F.max("until").alias("until"))
+    visits = with_run(pieces, ["client"], "piece", "until", "visit").select("client", "piece", "visit")
+    seen = parts.join(visits, ["client", "piece"]).groupBy("client", "visit").agg(
+        F.max("until").alias("until"), F.sum("n").alias("requests"), F.count_distinct("product").alias("products_viewed"),
+        F.max("ordered").alias("ordered"), F.max("paying").alias("paying"),
+    )
+    furthest = F.when(F.col("ordered"), "order").when(F.col("paying"), "payment").when(F.col("products_viewed") > 0, "product")
+    return seen.select(
+        "client", F.timestamp_micros("visit").alias("started_at"), F.timestamp_micros("until").alias("ended_at"), "requests",
+        "products_viewed", furthest.otherwise("none").alias("furthest"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import sales
+from vitrina.operators import buying, outages, sales
 from vitrina.plans.common import AS_OF, shop
 
 
@@ -80,3 +80,26 @@ def checkout_conversion_time(spark: SparkSession, root: str) -> DataFrame:
     """Checkouts started per day by how soon they were paid."""
     t = shop(spark, root)
     return sales.checkout_conversion_time(t.shop_orders, t.payments)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than chance."""
+    t = shop(spark, root)
+    return buying.bought_together(t.shop_orders, t.order_lines)
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each month come back, and what they spend."""
+    return buying.customer_cohorts(shop(spark, root).shop_orders)
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Expected sales of every active product in the next four weeks, beside its stock."""
+    t = shop(spark, root)
+    return buying.demand_forecast(t.shop_orders, t.order_lines, t.products, as_of)
+
+
+def stock_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which products were out of stock, and the subscriptions waiting in each."""
+    t = shop(spark, root)
+    return outages.stock_outages(t.stock_changes, t.stock_subscriptions)

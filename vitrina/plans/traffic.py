@@ -26,3 +26,8 @@ def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
 def event_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Webhook delivery audit per event type."""
     return events.event_delivery_lag(shop(spark, root).payment_events)
+
+
+def site_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The request log grouped into visits, and how far each got towards an order."""
+    return traffic.site_visits(shop(spark, root).request_log)

@@ -83,6 +83,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SHOP_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Logs kept beside the shop's tables; snapshots don't hold them.
+SCHEMAS |= {
+    "stock_changes": _schema(("id", _L), ("product_id", _L), ("changed_at", _TS), ("stock", _I), ("reason", _S)),
+    "stock_subscriptions": _schema(
+        ("id", _L), ("product_id", _L), ("email", _S), ("created_at", _TS), ("notified_at", _TS)
+    ),
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
