@@ -61,11 +61,14 @@ def test_free_quotes_become_zero_orders(spark):
     assert (r["cart_id"], r["total_eur"], r["discount_eur"], r["shipping_eur"], r["subtotal_eur"]) == (
         1, 0, 84, 0, 84)
     assert r["order_id"] == free.collect()[0]["order_id"] and r["payment_method"] == "coupon_100"
-    assert fulfilment.free_order_lines(free, priced).count() == 1
-    pay = fulfilment.free_order_payments(free).collect()[0]
-    assert (pay["amount_eur"], pay["payment_intent_id"]) == (0, None)
-    uses, updated = fulfilment.record_coupon_uses(coupons, free.withColumn("paid_at", F.current_timestamp()))
-    assert uses.count() == 1
+    placed = free.select("*", F.lit("USD").alias("currency"), F.lit(5).cast("long").alias("user_id"),
+                         F.to_timestamp(F.lit("2026-07-01")).alias("paid_at"))
+    line = fulfilment.free_order_lines(placed, priced, products, variants).collect()[0]
+    assert line["product_name"] == products.where("id = 7").first()["name"] and line["variant_name"] is None
+    pay = fulfilment.free_order_payments(placed).collect()[0]
+    assert (pay["amount_eur"], pay["payment_intent_id"], pay["currency"]) == (0, None, "USD")
+    uses, updated = fulfilment.record_coupon_uses(coupons, placed)
+    assert [u["user_id"] for u in uses.collect()] == [5]
     assert {r["id"]: r["uses_count"] for r in updated.collect()}[102] == 1
 
 
@@ -74,7 +77,11 @@ def test_commit_free_orders_writes_every_output(spark, tmp_path):
     out = checkout.commit_free_orders(spark, root, str(tmp_path / "free"))
     n = out["new_orders"].count()
     assert out["new_payments"].count() == n
-    assert out["new_order_lines"].select("order_id").distinct().count() <= n
+    per_order = out["new_order_lines"].groupBy("order_id").agg(F.count("*").alias("n"))
+    assert out["new_orders"].join(per_order, "order_id").where("n = line_count").count() == n
+    assert out["new_order_lines"].where("product_name is null or created_at is null").count() == 0
+    again = checkout.commit_free_orders(spark, root, str(tmp_path / "free"))
+    assert again["new_orders"].count() == n
 
 
 def test_mail_lists_send_once_per_log(spark, sf01, tmp_path):

@@ -166,27 +166,30 @@ def webhook_settlement(events: DataFrame, payments: DataFrame, orders: DataFrame
     return settled_payments(settle_per_payment(settlement_changes(parsed, payments)), payments, orders)
 
 
-def apply_settlement(payments: DataFrame, orders: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The payments and orders tables with settled values written in."""
-    s = settled.select(
-        F.col("payment_id").alias("id"), F.col("status").alias("_status"), F.col("failure_message").alias("_msg"),
-        F.col("refund_amount_eur").alias("_refund"),
-    )
-    p = payments.join(s, "id", "left").select(
-        *[
-            F.coalesce("_status", "status").alias("status") if c == "status"
-            else F.coalesce("_msg", "failure_message").alias("failure_message") if c == "failure_message"
-            else F.coalesce("_refund", "refund_amount_eur").alias("refund_amount_eur") if c == "refund_amount_eur"
-            else F.col(c)
-            for c in payments.columns
-        ]
-    )
-    refunded = settled.where(F.col("order_status") == "refunded").select(F.col("order_id").alias("id")).distinct()
-    o = orders.join(refunded.withColumn("_refunded", F.lit(True)), "id", "left").select(
-        *[
-            F.when(F.col("_refunded"), F.lit("refunded")).otherwise(F.col("status")).alias("status") if c == "status"
-            else F.col(c)
-            for c in orders.columns
-        ]
-    )
-    return p, o
+def apply_settlement(payments: DataFrame, orders: DataFrame, folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments and orders tables with the changes of ``folded`` (from :func:`settle_per_payment`) written in.
+
+    A row that changes takes the time of its last event as ``updated_at``,
+    unless it was updated later; all other rows stay as they are.
+    """
+    new = {
+        "status": F.coalesce("last_status.v", "status"),
+        "failure_message": F.coalesce("last_failure.v", "failure_message"),
+        "refund_amount_eur": F.when(F.col("last_refund").isNotNull(), F.col("last_refund.v")).otherwise(F.col("refund_amount_eur")),
+    }
+    same = F.lit(True)
+    for name, value in new.items():
+        same = same & value.eqNullSafe(F.col(name))
+    new["updated_at"] = F.when(same, F.col("updated_at")).otherwise(F.greatest("updated_at", "last_status.created_at"))
+    p = payments.join(folded.drop("order_id").withColumnRenamed("payment_id", "id"), "id", "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in payments.columns]
+    )
+    refunded = folded.where("last_refund is not null and order_id is not null").groupBy(F.col("order_id").alias("id")).agg(
+        F.max("last_refund.created_at").alias("_at")
+    )
+    turns = F.col("_at").isNotNull() & ~F.col("status").eqNullSafe("refunded")
+    new = {
+        "status": F.when(turns, "refunded").otherwise(F.col("status")),
+        "updated_at": F.when(turns, F.greatest("updated_at", "_at")).otherwise(F.col("updated_at")),
+    }
+    return p, orders.join(refunded, "id", "left").select(*[new.get(c, F.col(c)).alias(c) for c in orders.columns])

@@ -59,18 +59,16 @@ def refresh_product_ratings(products: DataFrame, reviews: DataFrame, since: str)
     )
 
 
-def apply_rating_refresh(products: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The products table with refreshed rating columns; other products keep their stored values."""
+def apply_rating_refresh(products: DataFrame, refreshed: DataFrame, as_of: str) -> DataFrame:
+    """The products table with refreshed rating columns, updated at ``as_of`` where they differ from the stored ones."""
     r = refreshed.select(F.col("product_id").alias("id"), F.col("review_count").alias("_n"), F.col("rating_avg").alias("_a"))
-    j = products.join(r, "id", "left")
-    return j.select(
-        *[
-            F.coalesce("_n", "review_count").alias("review_count") if c == "review_count"
-            else F.coalesce("_a", "rating_avg").alias("rating_avg") if c == "rating_avg"
-            else F.col(c)
-            for c in products.columns
-        ]
-    )
+    count, mean = F.coalesce("_n", "review_count"), F.coalesce("_a", "rating_avg")
+    same = count.eqNullSafe(F.col("review_count")) & mean.eqNullSafe(F.col("rating_avg"))
+    new = {
+        "review_count": count, "rating_avg": mean,
+        "updated_at": F.when(same, F.col("updated_at")).otherwise(instant(as_of)),
+    }
+    return products.join(r, "id", "left").select(*[new.get(c, F.col(c)).alias(c) for c in products.columns])
 
 
 def review_sort_keys(sort: str, tie_newest_first: bool = False) -> list[Column]:

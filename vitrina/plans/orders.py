@@ -86,36 +86,37 @@ ORDER_CONFIRMATION_COLUMNS = [
 ]
 
 
-def order_confirmation(spark: SparkSession, root: str) -> DataFrame:
-    """New paid orders for succeeded intents that have no payment row yet."""
-    t = shop(spark, root)
-    intents = fulfilment.new_paid_intents(t.payment_events, t.payments)
-    return fulfilment.intent_orders(intents).select(*ORDER_CONFIRMATION_COLUMNS)
+def order_confirmation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Turns succeeded intents that have no payment row yet into paid orders, and writes all that follows from them."""
+    written = confirm_orders(spark, root, out or run_folder(spark, "order_confirmation"))
+    return written["new_orders"].select(*ORDER_CONFIRMATION_COLUMNS)
 
 
 def confirm_orders(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Commits the new intent orders: writes orders, lines, payments, stock and coupon snapshots under ``out``.
 
-    Every output is derived from the same input snapshot, and the payments
-    snapshot holds the new intents, so running again on the written snapshot
+    Every output is derived from the same input snapshot with ids that are the
+    same on every run, so a run that stopped midway can be repeated.  The
+    payments snapshot holds the new intents, so running on the written snapshot
     finds nothing new.
     """
     t = shop(spark, root)
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        return write_and_read(df, f"{out}/{name}", "overwrite")
+
     intents = fulfilment.new_paid_intents(t.payment_events, t.payments)
-    new_orders = write_and_read(fulfilment.intent_orders(intents), f"{out}/new_orders")
-    lines = write_and_read(
-        fulfilment.intent_order_lines(intents, t.products, t.product_variants), f"{out}/new_order_lines"
-    )
-    new_payments = fulfilment.intent_payments(new_orders)
-    payments = t.payments.unionByName(new_payments, allowMissingColumns=True)
+    new_orders = put("new_orders", fulfilment.intent_orders(intents))
+    lines = put("new_order_lines", fulfilment.intent_order_lines(intents, t.products, t.product_variants))
+    payments = t.payments.unionByName(fulfilment.intent_payments(new_orders), allowMissingColumns=True)
     products, variants = fulfilment.decrement_stock(t.products, t.product_variants, lines)
     uses, coupons = fulfilment.record_coupon_uses(t.coupons, new_orders)
     return {
-        "payments": write_and_read(payments, f"{out}/payments"),
-        "products": write_and_read(products, f"{out}/products"),
-        "product_variants": write_and_read(variants, f"{out}/product_variants"),
-        "coupon_uses": write_and_read(uses, f"{out}/coupon_uses"),
-        "coupons": write_and_read(coupons, f"{out}/coupons"),
+        "payments": put("payments", payments),
+        "products": put("products", products),
+        "product_variants": put("product_variants", variants),
+        "coupon_uses": put("coupon_uses", uses),
+        "coupons": put("coupons", coupons),
         "new_orders": new_orders,
         "new_order_lines": lines,
     }

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.operators import accounts, reviews
-from vitrina.plans.common import shop
+from vitrina.plans.common import AS_OF, shop
+from vitrina.session import run_folder
 from vitrina.sources.snapshots import write_and_read
 
 # Reviews changed on or after this instant have their product's stored rating refreshed.
@@ -18,17 +19,19 @@ def review_summary(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_summary(t.product_reviews, t.products)
 
 
-def refresh_product_ratings(spark: SparkSession, root: str, since: str = RATINGS_SINCE) -> DataFrame:
-    """Recomputed stored ratings of products whose reviews changed since ``since``."""
-    t = shop(spark, root)
-    return reviews.refresh_product_ratings(t.products, t.product_reviews, since)
-
+def refresh_product_ratings(
+    spark: SparkSession, root: str, since: str = RATINGS_SINCE, as_of: str = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Recomputes the stored ratings of products whose reviews changed since ``since``.
 
-def write_refreshed_products(spark: SparkSession, root: str, out: str, since: str = RATINGS_SINCE) -> DataFrame:
-    """Writes the products table with refreshed ratings to ``out`` and returns it."""
+    The refreshed ratings and the products table that holds them are written
+    under ``out``; products whose rating changes are updated at ``as_of``.
+    """
     t = shop(spark, root)
-    refreshed = reviews.refresh_product_ratings(t.products, t.product_reviews, since)
-    return write_and_read(reviews.apply_rating_refresh(t.products, refreshed), out)
+    out = out or run_folder(spark, "ratings")
+    refreshed = write_and_read(reviews.refresh_product_ratings(t.products, t.product_reviews, since), f"{out}/ratings", "overwrite")
+    reviews.apply_rating_refresh(t.products, refreshed, as_of).write.mode("overwrite").parquet(f"{out}/products")
+    return refreshed
 
 
 def reviews_page(spark: SparkSession, root: str, sort: str = "recent", page: int = 1, limit: int = 10) -> DataFrame:

@@ -47,7 +47,11 @@ def folded_sink(out: str):
 def run_settlement(
     spark: SparkSession, delivery_stream: DataFrame, payments: DataFrame, orders: DataFrame, folder: str
 ) -> DataFrame:
-    """Runs intake and settlement over everything available; returns the settled payments."""
+    """Runs intake and settlement over everything available; returns the settled payments.
+
+    The payments and orders tables with the settled values, and the audit log
+    with one delivery per event, are written under ``folder`` as well.
+    """
     parsed = events.parse_events(delivery_stream)
     run_available(parsed, f"{folder}/checkpoint/intake", intake_sink(f"{folder}/quarantine", f"{folder}/audit"), "append")
     folded = events.settle_per_payment(events.settlement_changes(parsed, payments))
@@ -56,6 +60,10 @@ def run_settlement(
     latest = versions.groupBy(*FOLDED_KEYS).agg(
         *[F.max(c).alias(c) for c in ("last_status", "last_failure", "last_refund")]
     )
+    new_payments, new_orders = events.apply_settlement(payments, orders, latest)
+    new_payments.write.mode("overwrite").parquet(f"{folder}/payments")
+    new_orders.write.mode("overwrite").parquet(f"{folder}/shop_orders")
+    audit_log(spark, folder).write.mode("overwrite").parquet(f"{folder}/audit_log")
     return events.settled_payments(latest, payments, orders)
 
 
