@@ -131,6 +131,7 @@ def test_order_status_and_checkout_start(spark):
     got = {r["id"]: r for r in oc.mark_checkout_started(orders, starts).collect()}
     assert (got[2]["checkout_started_at"], got[2]["guest_email"]) == (t2, "b@example.com")
     assert got[3]["checkout_started_at"] is None
+    assert (got[2]["updated_at"], got[3]["updated_at"]) == (t2, None)
     assert (got[4]["checkout_started_at"], got[4]["guest_email"]) == (T0, "old@example.com")
 
 

@@ -51,18 +51,21 @@ def mark_checkout_started(orders: DataFrame, starts: DataFrame) -> DataFrame:
 
     The first write wins: a start time or guest e-mail already set is kept,
     and among new starts the earliest (by ``seq``) counts.  A start without an
-    e-mail is refused, and orders that are not pending are left alone.
+    e-mail is refused, and orders that are not pending are left alone.  An
+    order's last accepted start is its ``updated_at``, unless it was updated later.
     """
     valid = starts.where(F.col("email").isNotNull() & (F.col("email") != ""))
     first = valid.groupBy(F.col("order_id").alias("id")).agg(
         earliest(F.col("ts"), F.col("seq")).alias("_start"),
         earliest(F.col("email"), F.col("seq")).alias("_email"),
+        F.max("ts").alias("_last"),
     )
     j = orders.join(first, "id", "left")
     pending = F.col("status") == "pending"
     replace = {
         "checkout_started_at": F.when(pending, F.coalesce("checkout_started_at", "_start")).otherwise(F.col("checkout_started_at")),
         "guest_email": F.when(pending, F.coalesce("guest_email", "_email")).otherwise(F.col("guest_email")),
+        "updated_at": F.when(pending, F.greatest("updated_at", "_last")).otherwise(F.col("updated_at")),
     }
     return j.select(*[replace.get(c, F.col(c)).alias(c) for c in orders.columns])
 
