@@ -34,6 +34,21 @@ def test_every_match_has_its_keyword():
     assert len(rules) > 200 and all(r.keyword for r in rules)
 
 
+def _examples(pattern):
+    """The shortest and the longest wording of a rule, by its first alternatives."""
+    short = re.sub(r"\(\?:[^()]*\)\?", "", pattern)
+    for text, optional in ((short, r".\?"), (pattern, r"\?")):
+        text = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", text)
+        yield re.sub(optional, "", text.replace("[cs]", "c"))
+
+
+def test_every_rule_matches_across_line_breaks(spark):
+    texts = sorted({text for rule in signatures() for text in _examples(rule.pattern)})
+    docs = spark.createDataFrame([(i, text.replace(" ", "\n")) for i, text in enumerate(texts)], "doc_id long, text string")
+    spans = {texts[r.doc_id]: [(n.start, n.stop) for n in r.notices] for r in license_notices(docs).collect()}
+    assert {t: s for t, s in spans.items() if s != [(0, len(t.split()))]} == {}
+
+
 def test_odd_documents(docs, rows, no_docs):
     assert license_notices(docs).count() == len(rows)
     assert license_notices(no_docs).collect() == []

@@ -74,8 +74,8 @@ GENERAL: list[tuple[str, str, float]] = [
     ("public-domain", "(?:in|into|to) the public domain", 0.8),
     ("all-rights-reserved", "all rights reserved", 0.8),
 ]
-#: Every match of a rule has one of these strings, so other texts are not looked at any closer.
-GATES = ("licen", "gpl", "creative", "public domain", "rights reserved")
+#: Every match of a rule has one of these within a word, so other texts are not looked at any closer.
+GATES = ("licen", "gpl", "creative", "domain", "reserved")
 CC_BY = "(?i)cc" + GAPS + "by"
 
 
