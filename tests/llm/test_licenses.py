@@ -34,6 +34,30 @@ def test_every_match_has_its_keyword():
     assert len(rules) > 200 and all(r.keyword for r in rules)
 
 
+def test_bodies_headings_and_short_names(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to whom it may concern": "mit",
+        "# Redistribution and use in source and\n# binary forms, with or without": "bsd",
+        "BSD 3-Clause License": "bsd-3-clause",
+        "GPLv3": "gpl-3.0",
+        "GPL-3.0": "gpl-3.0",
+        "LGPLv2.1+": "lgpl-2.1",
+        "GNU AGPLv3": "agpl-3.0",
+        " * the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.": "gfdl",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl-2.0",
+        "EPL-2.0": "epl-2.0",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa-4.0",
+        "CC0 1.0 Universal": "cc0-1.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+        "Altered source versions must be plainly marked as such": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "under the same terms as Perl itself": "perl",
+    }
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: {n.label for n in r.notices} for r in rows} == {i: {label} for i, label in enumerate(texts.values())}
+
+
 def _examples(pattern):
     """The shortest and the longest wording of a rule, by its first alternatives."""
     short = re.sub(r"\(\?:[^()]*\)\?", "", pattern)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.license_texts import TEXTS
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words are runs of ASCII letters and digits and of characters beyond ASCII; gaps stand between them.
 WORDS, GAPS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -74,9 +76,12 @@ GENERAL: list[tuple[str, str, float]] = [
     ("public-domain", "(?:in|into|to) the public domain", 0.8),
     ("all-rights-reserved", "all rights reserved", 0.8),
 ]
-#: Every match of a rule has one of these within a word, so other texts are not looked at any closer.
-GATES = ("licen", "gpl", "creative", "domain", "reserved")
-CC_BY = "(?i)cc" + GAPS + "by"
+#: Every match of a rule has one of these within a word or one of ``STARTS``, so other texts are not looked at any closer.
+GATES = ("licen", "gpl", "creative", "domain", "reserved", "permission", "redistribut", "copyright", "software", "bsd")
+STARTS = "(?i)(?<![a-z0-9])(?:cc" + GAPS + "by|" + "|".join((
+    "afl", "altered", "apache", "artistic", "attribution", "cc0", "cddl", "consortium", "contributors", "copied", "ecl", "epl",
+    "eupl", "freedom", "functionality", "gfdl", "invariant", "mpl", "mulan", "notice", "odbl", "ofl", "osl", "perl",
+    "proprietary", "reproduced", "sspl", "unauthorized", "upl", "busl", "verbatim", "wtfpl")) + ")"
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,7 @@ def _version(version: str) -> str:
 
 
 def signatures() -> list[Signature]:
-    """All rules in order of priority: each wording with each name and version, then titles without a version."""
+    """All rules in order of priority: each wording with each name and version, titles without a version, then texts."""
     out = []
     for wording, certainty in WORDINGS:
         for label, title, part, shorts, versions in FAMILIES:
@@ -106,6 +111,8 @@ def signatures() -> list[Signature]:
                     pattern = wording.format(t=name, s=name, v=_version(version))
                     out.append(Signature("-".join(filter(None, [label, version])), keyword, pattern, certainty))
     out += [Signature(label, part, title, 0.6) for label, title, part, _, versions in FAMILIES if "" not in versions]
+    for label, certainty, words in (line.split(" ", 2) for line in TEXTS.strip().splitlines()):
+        out.append(Signature(label, words, words, float(certainty)))
     return out + [Signature(label, pattern.split(" the ")[-1], pattern, certainty) for label, pattern, certainty in GENERAL]
 
 
@@ -177,9 +184,10 @@ def license_notices(docs: DataFrame, rules: list[Signature] | None = None) -> Da
     """
     text = F.coalesce("text", F.lit(""))
     lower = F.lower(text)
-    gate = F.rlike(text, F.lit(CC_BY))
+    gate = F.lit(False)
     for part in GATES:
         gate = gate | F.contains(lower, F.lit(part))
+    gate = gate | F.rlike(text, F.lit(STARTS))
     joined = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAPS, " ")), F.lit(" "))
     fixed = F.flatten(F.array(*(_phrase_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items())))
     marked = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"),
