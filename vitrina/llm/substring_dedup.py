@@ -73,9 +73,10 @@ def repeated_windows(docs: DataFrame, window: int = 50, seed: int = 25) -> DataF
     Seeds are winnowed anchors: the smallest hash among the ``seed``-word runs
     of each window, so two equal windows always have an equal anchor.  Anchors
     found in two documents at least are joined back to their documents, and
-    every match is extended both ways over all windows around the anchor.  A
-    window is compared with the first document that has it, never with all of
-    them, so a passage in many documents gives one row per document and place.
+    every window with such an anchor is compared by its hash.  The windows of a
+    longer repeat overlap and together cover all of it.  A window is compared
+    with the first document that has it, never with all of them, so a passage
+    in many documents gives one row per document and place.
     ``version`` (a hash of the text) tells rows apart that share a doc_id.
     """
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text").where("doc_id is not null")
