@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,16 @@ def test_toxicity_of_unseen_spellings(spark, labelled):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_does_not_depend_on_the_place():
+    model = toxicity.Model(np.zeros((1, 1)), np.zeros((1, 2)), np.zeros(2), 8)
+    scores = np.zeros((29, 30))
+    for i in range(29):
+        scores[i, i : i + 2] = 1
+    margins, places = model.margins(scores.ravel(), np.full(29, 30))
+    assert np.allclose(margins, 2 / 8)
+    assert all(p - 30 * i <= i < i + 2 <= p - 30 * i + 8 for i, p in enumerate(places))
+
+
 def test_toxicity_without_labels(labelled):
     model = toxicity.fit(labelled, labelled.select("doc_id", "toxic").where("false"))
     assert toxicity.scored(labelled.limit(5), model).where("score < 0.7").count() == 5

@@ -54,14 +54,17 @@ class Model:
         return np.bincount(owner, margins[bucket], minlength=len(words)) / counts
 
     def margins(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The largest margin of any passage of each text, and the place of that passage's first word."""
-        starts = [np.arange(0, max(n, 1), self.passage) for n in lengths]
+        """The largest margin of any passage of each text, and the place of that passage's first word.
+
+        A passage starts at every word that has enough words behind it; a shorter text is one passage.
+        """
+        starts = np.maximum(lengths - self.passage, 0) + 1
         first = np.cumsum(lengths) - lengths
-        at = np.concatenate([s + f for s, f in zip(starts, first)])
-        ends = np.minimum(at + self.passage, np.repeat(first + lengths, [len(s) for s in starts]))
+        at = _ranges(first, starts)
+        ends = np.minimum(at + self.passage, np.repeat(first + lengths, starts))
         total = np.concatenate([[0.0], np.cumsum(scores)])
-        means = (total[ends] - total[np.minimum(at, ends)]) / np.maximum(ends - at, 1)
-        groups = np.cumsum([0, *(len(s) for s in starts)])
+        means = (total[ends] - total[at]) / np.maximum(ends - at, 1)
+        groups = np.concatenate([[0], np.cumsum(starts)])
         best = np.array([a + int(np.argmax(means[a:b])) for a, b in zip(groups[:-1], groups[1:])])
         return means[best] + self.bias[1] - self.bias[0], at[best]
 
