@@ -27,6 +27,14 @@ def test_likeness_follows_shared_text(docs):
     assert R.likeness(empty, empty) == 1 and R.likeness(empty, short) == 0 and R.likeness(short, short) == 1
 
 
+def test_large_ids_lose_no_document(spark):
+    rng = random.Random(4)
+    ids = sorted(rng.randrange(-(2**63) + 1, 2**63) for _ in range(300))
+    docs = spark.createDataFrame([(d, str(d)) for d in ids], "doc_id long, text string")
+    found = map_with_next(docs, lambda: lambda a, b: (b,), "following string").collect()
+    assert sorted(map(tuple, found)) == [(d, str(n)) for d, n in zip(ids, ids[1:] + ids[:1])]
+
+
 def test_each_document_meets_the_next(docs, rows, no_docs):
     ordered = sorted(((d, t or "") for d, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     expected = Counter((d, len(t), len(n)) for (d, t), (_, n) in zip(ordered, ordered[1:] + ordered[:1]))

@@ -21,7 +21,12 @@ def _cut_points(docs: DataFrame, parts: int) -> np.ndarray:
     row = docs.agg(F.min(key).alias("first"), F.percentile_approx(key, shares, F.lit(100 * parts)).alias("cuts")).first()
     if row["first"] is None:
         return np.array([0])
-    return np.unique([row["first"], *(row["cuts"] if parts > 1 else [])])
+    if parts == 1:
+        return np.array([row["first"]])
+    # Percentiles are doubles, which large ids do not fit: each range starts with the smallest id at or above its cut.
+    cuts = F.lit(np.unique(row["cuts"]).tolist()).cast("array<long>")
+    part = F.size(F.filter(cuts, lambda cut: cut <= key))
+    return np.unique([r["first"] for r in docs.groupBy(part).agg(F.min(key).alias("first")).collect()])
 
 
 def map_with_next(docs: DataFrame, start: Callable[[], Callable[[str, str], tuple]], types: str) -> DataFrame:
