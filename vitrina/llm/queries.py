@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (
-    bpe, decontamination, language_id, licenses, ordered, quality_rules, rare_features, simhash, substring_dedup, token_files,
-    toxicity, url_reputation,
+    bpe, collocations, decontamination, language_id, licenses, ordered, quality_rules, rare_features, simhash, substring_dedup,
+    token_files, toxicity, url_reputation,
 )
 from vitrina.llm.common import read, tokenizer_file
 from vitrina.llm.url_reputation import ALLOW, BLOCK, Rule
@@ -144,3 +144,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to keep, by the quality of their texts and of their sources."""
     found = quality_rules.judged(read(spark, root, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failing")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read(spark, root, "documents"))
