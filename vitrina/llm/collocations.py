@@ -18,7 +18,7 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 BORDER = b"\xff"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz" + BORDER * len(PIECE_ENDS))
-#: Marks of frequent words and pairs; a broadcast of 16 MB at any size of the corpus.
+#: Marks of frequent phrases; a broadcast of 16 MB at any size of the corpus.
 FILTER_BITS = 27
 
 
@@ -34,16 +34,23 @@ class Tokens:
             ends.append(len(words))
         coded = pa.array(words, pa.binary()).dictionary_encode()
         self.ids, self.words = coded.indices.to_numpy(), coded.dictionary
-        self.is_word = self.ids != self.ids[-1]
         sizes = np.diff(ends, prepend=0)
         langs = batch["lang"].dictionary_encode()
         self.lang, self.langs = np.repeat(langs.indices.to_numpy(), sizes), langs.dictionary
-        # Keys of each word and of the pair that it begins, different for each language.
+        self.is_word = self.ids != self.ids[-1]
+        # Keys of each word and of the phrases that it begins, different for each language.
         of_lang = np.array([xxhash.xxh64_intdigest(x) for x in self.langs.to_pylist()], dtype=np.uint64)
-        hashes = word_hashes(self.words.to_pylist())[self.ids]
-        self.word_keys = _mixed(hashes + of_lang[self.lang])
-        self.pair_keys = _mixed(self.word_keys[:-1] * np.uint64(BASE) + hashes[1:])
-        self.is_pair = self.is_word[:-1] & self.is_word[1:]
+        self.hashes = word_hashes(self.words.to_pylist())[self.ids]
+        self.keys = _mixed(self.hashes + of_lang[self.lang])
+
+    def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1 to ``LONGEST`` words: their keys by first word, and whether they lie within a piece."""
+        keys, within, n = self.keys, self.is_word, len(self.ids)
+        yield keys, within
+        for k in range(1, min(LONGEST, n)):
+            keys = np.append(_mixed(keys[: n - k] * np.uint64(BASE) + self.hashes[k:]), np.zeros(k, dtype=np.uint64))
+            within = within & np.append(self.is_word[k:], np.zeros(k, dtype=bool))
+            yield keys, within
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -51,25 +58,39 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in text_slices(batches):
-        t = Tokens(b)
-        found = np.concatenate([t.word_keys[t.is_word], t.pair_keys[t.is_pair]])
-        keys, n = np.unique(found, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+def _keys(sizes: tuple[int, ...], marked: np.ndarray | None):
+    """Counts of the keys of phrases of some sizes; with marks, only of those whose pairs of words have one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in text_slices(batches):
+            found, pairs, frequent = [], None, True
+            for size, (keys, within) in enumerate(Tokens(b).phrases(), 1):
+                if marked is not None and size > 1:
+                    pairs = within & _is_marked(marked, keys) if size == 2 else pairs
+                    frequent = frequent & np.append(pairs[size - 2 :], np.zeros(size - 2, dtype=bool))
+                if size in sizes:
+                    found.append(keys[within & frequent])
+            keys, n = np.unique(np.concatenate(found or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return run
 
 
 def frequent_keys(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap with a bit set for every word and pair of words that occurs ``min_count`` times in its language.
+    """A bitmap with a bit set for every phrase that occurs ``min_count`` times in its language.
 
-    A bit may also be set for a rarer one, never the other way round.
+    A bit may also be set for a rarer one, never the other way round.  Longer
+    phrases are counted in a second pass, and only where all their pairs of
+    words are frequent.
     """
-    counts = texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
-    marks = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(2 ** (FILTER_BITS - 6), dtype=np.int64)
-    bitmap[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    bitmap = None
+    for sizes in ((1, 2), tuple(range(3, LONGEST + 1))):
+        counts = texts.mapInArrow(_keys(sizes, bitmap), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+        frequent = counts.where(F.col("n") >= min_count).select(F.shiftright(place, 6).alias("at"), (place % 64).cast("int").alias("bit"))
+        marks = frequent.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+        bitmap = np.zeros(2 ** (FILTER_BITS - 6), dtype=np.int64) if bitmap is None else bitmap.copy()
+        bitmap[marks["at"].to_numpy()] |= marks["bits"].to_numpy()
     return bitmap
 
 
@@ -84,13 +105,11 @@ def _windows(bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches):
             t = Tokens(b)
-            goes_on = np.append(t.is_pair & _is_marked(bitmap, t.pair_keys), np.zeros(LONGEST, dtype=bool))
-            there = t.is_word & _is_marked(bitmap, t.word_keys)
-            lead = {"lang": t.lang[t.is_word]}
-            for i, name in enumerate(WORDS):
-                word = np.append(t.ids, np.zeros(i, dtype=t.ids.dtype))[i:]
-                lead[name] = np.where(there, word, t.ids[-1])[t.is_word]
-                there = there & goes_on[i : i + len(there)]
+            lead = {"lang": t.lang[t.is_word]} | {name: np.full(t.is_word.sum(), t.ids[-1]) for name in WORDS}
+            there = True
+            for i, (name, (keys, within)) in enumerate(zip(WORDS, t.phrases())):
+                there = there & (within & _is_marked(bitmap, keys))[t.is_word]
+                lead[name] = np.where(there, np.append(t.ids[i:], t.ids[:i])[t.is_word], t.ids[-1])
             counts = pa.table(lead).group_by(list(lead)).aggregate([([], "count_all")])
             words = pa.array([w if w != BORDER else b"" for w in t.words.to_pylist()], pa.binary()).cast(pa.string())
             columns = [t.langs.take(counts["lang"].combine_chunks()), *(words.take(counts[w].combine_chunks()) for w in WORDS)]
@@ -104,9 +123,9 @@ def phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
 
     Only the longest windows are counted, one for each word: it and those that
     follow in its piece.  A phrase occurs where a window begins with it, so
-    ROLLUP sums the windows for ever shorter beginnings.  A window ends before
-    a pair of words that is too rare to be in any phrase, which leaves few
-    different windows; words that are too rare themselves have an empty one.
+    ROLLUP sums the windows for ever shorter beginnings.  A window ends where
+    its beginning would become too rare for a phrase, which leaves few
+    different windows; a word that is too rare itself has an empty one.
     """
     windows = texts.mapInArrow(_windows(frequent_keys(texts, min_count)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n")).where("lang is not null")
