@@ -128,6 +128,7 @@ def phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
     different windows; a word that is too rare itself has an empty one.
     """
     windows = texts.mapInArrow(_windows(frequent_keys(texts, min_count)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    windows = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n")).where("lang is not null")
     last = F.coalesce(*reversed(WORDS))
     phrases = sums.where(last.isNull() | (last != "") & (F.col("n") >= min_count))
@@ -180,5 +181,7 @@ def collocations(
 
     totals = counts.where("phrase is null").select("lang", F.col("n").alias("total"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "cut.a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    ranked = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.join(totals, "lang").select(
+        "lang", F.col("rank").cast("long"), "phrase", "cut.a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"
+    )
