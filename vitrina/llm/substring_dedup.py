@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import RollingHash, stored, word_hashes
+from vitrina.llm.common import RollingHash, small_batches, stored, word_hashes
 
 
 def anchors(words: list[bytes], rolling: RollingHash, window: int, seed: int) -> np.ndarray:
@@ -80,15 +80,13 @@ def repeated_windows(docs: DataFrame, window: int = 50, seed: int = 25) -> DataF
     ``version`` (a hash of the text) tells rows apart that share a doc_id.
     """
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text").where("doc_id is not null")
-    seeds = stored(texts.select("doc_id", "text").mapInArrow(_seeds(window, seed), "doc_id long, anchor long"), "anchors")
+    with small_batches(docs.sparkSession):
+        seeds = stored(texts.select("doc_id", "text").mapInArrow(_seeds(window, seed), "doc_id long, anchor long"), "anchors")
     shared = seeds.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     of_doc = seeds.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    windows = stored(
-        texts.join(of_doc, "doc_id").mapInArrow(
-            _windows(window, seed), "doc_id long, version int, content long, start int"
-        ),
-        "windows",
-    )
+    found = texts.join(of_doc, "doc_id").mapInArrow(_windows(window, seed), "doc_id long, version int, content long, start int")
+    with small_batches(docs.sparkSession):
+        windows = stored(found, "windows")
     first = windows.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     return (
         windows.join(first.where("first_doc < last_doc"), "content")
