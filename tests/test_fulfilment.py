@@ -93,3 +93,17 @@ def test_mail_lists_send_once_per_log(spark, sf01, tmp_path):
     log2 = str(tmp_path / "sent_confirmations")
     assert orders.order_confirmations(spark, sf01, sent_log=log2).count() > 0
     assert orders.order_confirmations(spark, sf01, sent_log=log2).count() == 0
+
+
+def test_an_unreadable_amount_sets_its_intent_aside(spark):
+    """Made-up paid intents: one with a total that is no number, one with an empty shipping amount, one in order."""
+    amounts = {"pi_1": ("n/a", "0.00"), "pi_2": ("10.00", ""), "pi_3": ("12.50", "2.50")}
+    body = '{"object": {"id": "%s", "metadata": {"total_eur": "%s", "shipping_eur": "%s", "discount_eur": "0.00", "coupon_id": "x"}}}'
+    events = spark.createDataFrame(
+        [(f"e-{i}", "payment_intent.succeeded", body % (i, *a)) for i, a in amounts.items()], "event_id string, event_type string, payload string"
+    ).selectExpr("*", "timestamp'2026-01-01' created_at", "timestamp'2026-01-01' received_at")
+    payments = spark.createDataFrame([], "payment_intent_id string")
+    placed = fulfilment.intent_orders(fulfilment.new_paid_intents(events, payments)).collect()
+    assert [(r.intent_id, str(r.subtotal_eur), r.coupon_id) for r in placed] == [("pi_3", "10.00", None)]
+    aside = fulfilment.unreadable_intents(events, payments).collect()
+    assert {r.intent_id for r in aside} == {"pi_1", "pi_2"} and all("total_eur" in r.metadata for r in aside)

@@ -104,6 +104,35 @@ def test_webhook_settlement_stream_equals_batch_in_any_order(spark, sf01, tmp_pa
     assert audit.count() == audit.select("event_id").distinct().count()
 
 
+def test_first_delivery_counts_and_early_events_wait_for_their_payment(spark, tmp_path):
+    """Deliveries made up for the test: event e1 comes twice with different payloads, e2 before its payment exists."""
+    from vitrina.operators import events as ev
+    from vitrina.streaming import settlement
+
+    def delivery(event, kind, day, received, about):
+        return (event, f"payment_intent.{kind}", f"2026-01-{day:02}", f"2026-02-{received:02}", '{"object": {"id": "%s"}}' % about)
+
+    rows = [delivery("e1", "payment_failed", 3, 9, "pi_1"), delivery("e1", "succeeded", 2, 5, "pi_1"), delivery("e2", "succeeded", 4, 6, "pi_2")]
+    names = ["event_id", "event_type", "created_at", "received_at", "payload"]
+    log = spark.createDataFrame(rows, names).withColumns({c: F.to_timestamp(c) for c in ("created_at", "received_at")})
+    orders = spark.createDataFrame([(10, "pending", None), (20, "pending", None)], "id long, status string, updated_at timestamp")
+    payments = spark.createDataFrame(
+        [(1, 10, "pi_1"), (2, 20, "pi_2")], "id long, order_id long, payment_intent_id string"
+    ).selectExpr("*", "cast(null as string) charge_id", "'pending' status", "cast(null as string) failure_message",
+                 "cast(null as decimal(10,2)) refund_amount_eur", "cast(null as timestamp) updated_at")
+    log.write.parquet(str(tmp_path / "log"))
+    folder = str(tmp_path / "settle")
+
+    def run(known):
+        stream = spark.readStream.schema(log.schema).parquet(str(tmp_path / "log"))
+        settled = settlement.run_settlement(spark, stream, known, orders, folder)
+        return {(r.payment_id, r.status) for r in settled.collect()}, [r.event_id for r in spark.read.parquet(f"{folder}/waiting").collect()]
+
+    assert run(payments.where("id = 1")) == ({(1, "succeeded")}, ["e2"])
+    assert run(payments) == ({(1, "succeeded"), (2, "succeeded")}, [])
+    assert {(r.payment_id, r.status) for r in ev.webhook_settlement(log, payments, orders).collect()} == {(1, "succeeded"), (2, "succeeded")}
+
+
 def test_rate_limit_stream_equals_batch_with_restart_and_late_rows(spark, sf01, tmp_path):
     from vitrina.operators.traffic import rate_limit_audit
     from vitrina.streaming import rate_limits

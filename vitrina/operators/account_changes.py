@@ -10,6 +10,8 @@ from vitrina.functions.text import is_email, trim_ws
 from vitrina.functions.time import instant
 from vitrina.operators.catalog import fallback_image_key
 from vitrina.operators.changes import earliest, latest, membership
+from vitrina.session import run_folder
+from vitrina.sources.snapshots import write_and_read
 
 # Lifetime of a password-reset token.
 TOKEN_LIFETIME_HOURS = 1
@@ -53,39 +55,63 @@ def merge_subscribers(subscribers: DataFrame, signups: DataFrame) -> DataFrame:
     return subscribers.select("email", "created_at").unionByName(new)
 
 
+def _first_links(logins: DataFrame, folder: str) -> DataFrame:
+    """The sign-ins (seq, sub, email) that tie a provider id to an address, as if they came one after the other.
+
+    A sign-in ties the two if no earlier one tied either of them.  Each pass
+    settles all sign-ins that are the first one left for their provider id and
+    for their address, and drops what these rule out; what is left shrinks
+    fast, and no group of linked identities is gathered in one place.
+    """
+    spark, left, tied, turn = logins.sparkSession, logins, None, 0
+    while True:
+        left = write_and_read(left, f"{folder}/left-{turn}")
+        if left.isEmpty():
+            return left if tied is None else tied
+        first = left
+        for key in ("sub", "email"):
+            first = first.join(left.groupBy(key).agg(F.min("seq").alias("seq")), [key, "seq"], "left_semi")
+        write_and_read(first.select("seq", "sub", "email"), f"{folder}/tied/turn={turn}")
+        tied = spark.read.parquet(f"{folder}/tied").drop("turn")
+        left = left.join(tied.select("sub"), "sub", "left_anti").join(tied.select("email"), "email", "left_anti")
+        turn += 1
+
+
 def resolve_identities(users: DataFrame, logins: DataFrame) -> DataFrame:
     """Matches federated sign-ins (seq, ts, new_id, sub, email, given_name, family_name) to accounts.
 
-    A sign-in matches the account with its provider id, else the account with
-    its lower-cased e-mail (provider id preferred).  A match by e-mail gets the
-    provider id attached when it has none.  Sign-ins matching no account
-    create one verified account per new e-mail, by the first of them, with
-    missing names as ''; later sign-ins of that address match the new account
-    by provider id or by e-mail like any other.  Two equi-joins replace the OR
-    condition, which would otherwise plan as a nested loop.
+    The result is that of handling them one after the other by ``seq``.  A
+    sign-in matches the account with its provider id, else the one with its
+    lower-cased address, which gets the provider id if it has none.  Otherwise
+    it creates a verified account with both, with missing names as ''.  So an
+    account can be found by an id or an address that an earlier sign-in of the
+    same batch brought.  A sign-in without provider id or address is rejected.
     """
-    by_sub = users.where(F.col("google_id").isNotNull()).select(
-        F.col("google_id").alias("sub"), F.col("id").alias("_by_sub")
-    )
-    by_email = users.select(F.lower("email").alias("_email_key"), F.col("id").alias("_by_email"), F.col("google_id").alias("_gid"))
-    j = logins.withColumn("_email_key", F.lower("email")).join(by_sub, "sub", "left").join(by_email, "_email_key", "left")
-    unmatched = j.where(F.col("_by_sub").isNull() & F.col("_by_email").isNull())
-    creators = unmatched.groupBy("_email_key").agg(
-        earliest(F.struct(F.col("new_id").alias("id"), F.col("sub").alias("sub"), F.col("seq").alias("seq")), F.col("seq")).alias("_c")
-    ).select("_email_key", F.col("_c.id").alias("_new_id"), F.col("_c.sub").alias("_new_sub"), F.col("_c.seq").alias("_new_seq"))
-    j = j.join(creators, "_email_key", "left")
-    account = F.coalesce("_by_sub", "_by_email", "_new_id")
-    is_creator = F.col("_by_sub").isNull() & F.col("_by_email").isNull() & (F.col("seq") == F.col("_new_seq"))
+    folder = run_folder(users.sparkSession, "identities")
+    by_sub = users.where("google_id is not null").groupBy(F.col("google_id").alias("sub")).agg(F.min("id").alias("_by_sub"))
+    by_email = users.groupBy(F.lower("email").alias("key")).agg(F.min(F.struct("id", "google_id")).alias("_known"))
+    known = logins.withColumn("key", F.lower("email")).join(by_sub, "sub", "left").join(by_email, "key", "left")
+    known = write_and_read(known, f"{folder}/known")
+    complete = F.col("sub").isNotNull() & F.col("key").isNotNull()
+    open_ones = known.where(complete & F.col("_by_sub").isNull() & F.col("_known.google_id").isNull())
+    ties = _first_links(open_ones.groupBy("sub", F.col("key").alias("email")).agg(F.min("seq").alias("seq")), folder)
+
+    account = F.coalesce("_known.id", "new_id")
+    tying = known.join(ties.select("seq"), "seq", "left_semi")
+    of_sub = tying.select("sub", F.struct("seq", account.alias("id")).alias("_tied"))
+    of_email = tying.where("_known is null").select("key", F.col("new_id").alias("_created"))
+    j = known.join(of_sub, "sub", "left").join(of_email, "key", "left")
+    ties_now = F.col("_tied.seq") == F.col("seq")
     action = (
-        F.when(F.col("_by_sub").isNotNull(), "matched_provider_id")
-        .when(F.col("_by_email").isNotNull() & F.col("_gid").isNull(), "attached_provider_id")
-        .when(F.col("_by_email").isNotNull(), "matched_email")
-        .when(is_creator, "created")
-        .when(F.col("sub") == F.col("_new_sub"), "matched_provider_id")
+        F.when(~complete, "rejected")
+        .when(F.col("_by_sub").isNotNull() | (F.col("_tied.seq") < F.col("seq")), "matched_provider_id")
+        .when(ties_now & F.col("_known").isNotNull(), "attached_provider_id")
+        .when(ties_now, "created")
         .otherwise("matched_email")
     )
+    matched = F.when(action == "matched_email", F.coalesce("_known.id", "_created")).otherwise(F.coalesce("_by_sub", "_tied.id"))
     return j.select(
-        "seq", "sub", "email", account.alias("user_id"), action.alias("action"),
+        "seq", "sub", "email", F.when(complete, matched).alias("user_id"), action.alias("action"),
         F.when(action == "created", F.coalesce("given_name", F.lit(""))).alias("first_name"),
         F.when(action == "created", F.coalesce("family_name", F.lit(""))).alias("last_name"),
         F.when(action == "created", F.lit(True)).alias("email_verified"),

@@ -61,13 +61,13 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
-    """The audit log: each event id once, its earliest valid delivery."""
-    cols = [c for c in parsed.columns if c != "event_id"]
+    """The audit log: each event id once, its earliest valid delivery (of equal receive times, the smallest row)."""
+    cols = [c for c in parsed.columns if c not in ("event_id", "received_at")]
     return (
         parsed.where("valid")
         .groupBy("event_id")
-        .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("e"))
-        .select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols])
+        .agg(F.min(F.struct("received_at", *sorted(cols, key="payload".__eq__))).alias("e"))
+        .select("event_id", *[F.col(f"e.{c}").alias(c) for c in parsed.columns if c != "event_id"])
     )
 
 
@@ -84,12 +84,23 @@ def dedup_payment_events(deliveries: DataFrame, audit_log: DataFrame | None = No
     return first.join(audit_log.select("event_id").distinct(), "event_id", "left_anti")
 
 
-def settlement_changes(parsed: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payment changes implied by valid settling events (repeated deliveries give repeated, identical changes).
+def settling_events(parsed: DataFrame) -> DataFrame:
+    """The events that change payments, each with its first valid delivery; payloads are not carried along."""
+    return first_deliveries(parsed.drop("payload")).where(F.col("event_type").isin(*[t for t, _ in SETTLING_EVENTS]))
+
+
+def waiting_events(settling: DataFrame, payments: DataFrame) -> DataFrame:
+    """Those of the :func:`settling_events` whose payment has no row yet; they apply once it has one."""
+    known = payments.select(F.explode(F.array("payment_intent_id", "charge_id")).alias("object_id")).where("object_id is not null")
+    return settling.join(known, "object_id", "left_anti")
+
+
+def settlement_changes(settling: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment changes implied by the :func:`settling_events`.
 
     Intent events match payments by intent id; refunds match by charge id.
     """
-    ev = parsed.where(F.col("valid") & F.col("event_type").isin(*[t for t, _ in SETTLING_EVENTS]))
+    ev = settling
     by_intent = payments.where(F.col("payment_intent_id").isNotNull()).select(
         F.col("id").alias("payment_id"), "order_id", F.col("payment_intent_id").alias("object_id")
     )
@@ -163,7 +174,7 @@ def settled_payments(folded: DataFrame, payments: DataFrame, orders: DataFrame)
 def webhook_settlement(events: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Batch settlement of payments and orders from the whole delivery log."""
     parsed = parse_events(events)
-    return settled_payments(settle_per_payment(settlement_changes(parsed, payments)), payments, orders)
+    return settled_payments(settle_per_payment(settlement_changes(settling_events(parsed), payments)), payments, orders)
 
 
 def apply_settlement(payments: DataFrame, orders: DataFrame, folded: DataFrame) -> tuple[DataFrame, DataFrame]:

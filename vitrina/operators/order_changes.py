@@ -81,7 +81,8 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     NULL, and a new coupon is always active.  An update replaces every rule
     field of an existing coupon with the same defaults (active unless
     explicitly false), and never the code or the use counter; the last update
-    wins.
+    wins.  An update also finds a coupon that an earlier change of the batch
+    created.
     """
     norm = changes.select(
         "seq", "ts", "op", "coupon_id", "new_id", F.upper(F.col("code")).alias("code"),
@@ -110,28 +111,30 @@ def upsert_coupons(coupons: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     )
     created = create_checks.where(F.col("outcome") == "created").select(
         F.col("new_id").alias("id"), "code", *[c for c in COUPON_RULE_FIELDS if c != "is_active"],
-        F.lit(True).alias("is_active"), F.lit(0).alias("uses_count"), F.col("ts").alias("created_at"),
+        F.lit(True).alias("is_active"), F.lit(0).alias("uses_count"), F.col("ts").alias("created_at"), F.col("seq").alias("_from"),
     )
-    updates = norm.where((F.col("op") == "update") & F.col("discount_type").isin(*DISCOUNT_TYPES))
-    existing_ids = coupons.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_exists"))
-    update_checks = norm.where(F.col("op") == "update").join(existing_ids, "coupon_id", "left").withColumn(
+    cols = coupons.columns
+    table = coupons.withColumn("_from", F.lit(None).cast("long")).unionByName(
+        created.select(*[F.col(c).cast(coupons.schema[c].dataType).alias(c) for c in cols], "_from"))
+    # A coupon exists from its creation on; there is no way to delete one here.
+    there = table.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_exists"), "_from")
+    exists = F.col("_exists") & (F.col("_from").isNull() | (F.col("_from") < F.col("seq")))
+    update_checks = norm.where(F.col("op") == "update").join(there, "coupon_id", "left").withColumn(
         "outcome",
-        F.when(F.col("_exists").isNull(), "not_found")
+        F.when(~F.coalesce(exists, F.lit(False)), "not_found")
         .when(~F.coalesce(F.col("discount_type").isin(*DISCOUNT_TYPES), F.lit(False)), "invalid_type")
         .otherwise("updated"),
     )
-    last_update = updates.groupBy(F.col("coupon_id").alias("id")).agg(
+    last_update = update_checks.where("outcome = 'updated'").groupBy(F.col("coupon_id").alias("id")).agg(
         latest(F.struct(*COUPON_RULE_FIELDS), F.col("seq")).alias("_u")
     )
-    cols = coupons.columns
-    updated = coupons.join(last_update, "id", "left").select(
+    nxt = table.join(last_update, "id", "left").select(
         *[
             F.when(F.col("_u").isNotNull(), F.col(f"_u.{c}")).otherwise(F.col(c)).cast(coupons.schema[c].dataType).alias(c)
             if c in COUPON_RULE_FIELDS else F.col(c)
             for c in cols
         ]
     )
-    nxt = updated.unionByName(created.select(*[F.col(c).cast(coupons.schema[c].dataType).alias(c) for c in cols]))
     outcomes = create_checks.select("seq", "op", F.col("new_id").alias("coupon_id"), "code", "outcome").unionByName(
         update_checks.select("seq", "op", "coupon_id", "code", "outcome")
     )

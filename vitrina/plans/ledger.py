@@ -43,7 +43,8 @@ def shop_ledger_update(spark: SparkSession, root: str, out: str | None = None) -
     Returns what happened to each table.  New rows get ids derived from their
     intent, and settling is a fold over all events, so a run that stopped
     midway can be repeated, and a run over the written tables changes nothing.
-    Events with invalid JSON are set aside in ``out``/quarantine.
+    Events with invalid JSON are set aside in ``out``/quarantine, paid intents
+    with an amount that is no number in ``out``/unreadable_intents.
     """
     t = shop(spark, root)
     out = out or run_folder(spark, "ledger")
@@ -51,9 +52,9 @@ def shop_ledger_update(spark: SparkSession, root: str, out: str | None = None) -
     def put(name: str, df: DataFrame) -> DataFrame:
         return write_and_read(df, table_path(out, name), "overwrite")
 
-    parsed = events.parse_events(t.payment_events)
     t.payment_events.where(F.try_parse_json("payload").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     intents = fulfilment.new_paid_intents(t.payment_events, t.payments)
+    put("unreadable_intents", fulfilment.unreadable_intents(t.payment_events, t.payments))
     new_orders = put("new_orders", fulfilment.intent_orders(intents))
     new_lines = put("new_order_lines", fulfilment.intent_order_lines(intents, t.products, t.product_variants))
 
@@ -61,7 +62,8 @@ def shop_ledger_update(spark: SparkSession, root: str, out: str | None = None) -
         "*", F.col("order_id").alias("id"), F.col("paid_at").alias("created_at"), F.col("paid_at").alias("updated_at"))
     orders = t.shop_orders.unionByName(conform_schema(orders, "shop_orders"))
     payments = t.payments.unionByName(conform_schema(fulfilment.intent_payments(new_orders), "payments"))
-    settled = put("settled", events.settle_per_payment(events.settlement_changes(parsed, payments)))
+    settling = events.settling_events(events.parse_events(t.payment_events))
+    settled = put("settled", events.settle_per_payment(events.settlement_changes(settling, payments)))
     payments, orders = events.apply_settlement(payments, orders, settled)
     products, variants = fulfilment.decrement_stock(t.products, t.product_variants, new_lines)
     uses, coupons = fulfilment.record_coupon_uses(t.coupons, new_orders)

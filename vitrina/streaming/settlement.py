@@ -1,16 +1,13 @@
 """Payment settlement from webhook deliveries read as a stream.
 
-Two streaming queries share the delivery source:
-
-* the intake query writes, per micro-batch, the deliveries with invalid JSON
-  to a quarantine folder and the valid ones to the audit log;
-* the settlement query joins valid settling events to the payments snapshot
-  and keeps, per payment, the latest change of each kind in Spark's state
-  store.  That fold is a maximum, so order, repetition and batching of
-  deliveries do not change the result.
-
-Both sinks overwrite their own ``batch_id=N`` folder, so replaying a batch
+A streaming query writes each micro-batch of deliveries to a log: those with
+invalid JSON to a quarantine folder, the valid ones, parsed, to the audit
+folder.  It overwrites its own ``batch_id=N`` folder, so replaying a batch
 after a restart writes nothing twice.
+
+Payments are then settled from the first deliveries of all logged events.
+An event can arrive before the payment row that it is about; it stays in the
+log, is listed as waiting, and applies in the first run that finds the row.
 """
 
 from __future__ import annotations
@@ -19,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import events
+from vitrina.sources.snapshots import write_and_read
 from vitrina.streaming.sinks import run_available
 
-FOLDED_KEYS = ["payment_id", "order_id"]
-FOLDED_COLUMNS = FOLDED_KEYS + ["last_status", "last_failure", "last_refund"]
-
 
 def intake_sink(quarantine: str, audit: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -37,32 +32,25 @@ def intake_sink(quarantine: str, audit: str):
     return write
 
 
-def folded_sink(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return write
-
-
 def run_settlement(
     spark: SparkSession, delivery_stream: DataFrame, payments: DataFrame, orders: DataFrame, folder: str
 ) -> DataFrame:
-    """Runs intake and settlement over everything available; returns the settled payments.
+    """Logs everything available and settles it; returns the settled payments.
 
-    The payments and orders tables with the settled values, and the audit log
-    with one delivery per event, are written under ``folder`` as well.
+    Also written under ``folder``: the payments and orders tables with the
+    settled values, the audit log with one delivery per event, and the events
+    that still wait for their payment.
     """
     parsed = events.parse_events(delivery_stream)
     run_available(parsed, f"{folder}/checkpoint/intake", intake_sink(f"{folder}/quarantine", f"{folder}/audit"), "append")
-    folded = events.settle_per_payment(events.settlement_changes(parsed, payments))
-    run_available(folded, f"{folder}/checkpoint/settlement", folded_sink(f"{folder}/folded"))
-    versions = spark.read.parquet(f"{folder}/folded")
-    latest = versions.groupBy(*FOLDED_KEYS).agg(
-        *[F.max(c).alias(c) for c in ("last_status", "last_failure", "last_refund")]
-    )
+    log = spark.read.parquet(f"{folder}/audit").drop("batch_id")
+    settling = write_and_read(events.settling_events(log), f"{folder}/settling", "overwrite")
+    folded = events.settle_per_payment(events.settlement_changes(settling, payments))
+    latest = write_and_read(folded, f"{folder}/folded", "overwrite")
     new_payments, new_orders = events.apply_settlement(payments, orders, latest)
     new_payments.write.mode("overwrite").parquet(f"{folder}/payments")
     new_orders.write.mode("overwrite").parquet(f"{folder}/shop_orders")
+    events.waiting_events(settling, payments).write.mode("overwrite").parquet(f"{folder}/waiting")
     audit_log(spark, folder).write.mode("overwrite").parquet(f"{folder}/audit_log")
     return events.settled_payments(latest, payments, orders)
 
