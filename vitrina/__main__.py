@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from vitrina.plans import catalog, checkout, ledger, orders, quality, reports, reviews, streams, traffic
+from vitrina.plans import accounts, catalog, checkout, ledger, mail, orders, quality, reports, reviews, streams, traffic
 
-_MODULES = (reports, catalog, checkout, ledger, orders, reviews, traffic, streams, quality)
+_MODULES = (reports, accounts, catalog, checkout, ledger, mail, orders, reviews, traffic, streams, quality)
 
 
 def jobs() -> dict[str, object]:

@@ -123,3 +123,31 @@ def bucketed_row_number(
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
         .drop("_nb", "_local", "_off")
     )
+
+
+def next_at_or_after(
+    rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, name: str, bucket_seconds: int = 604800
+) -> DataFrame:
+    """As-of join: adds ``name``, the first ``event_at`` of the same ``keys`` at or after the row's ``at`` (NULL if none).
+
+    Rows and events are merged by time instead of being paired.  Inside a
+    (keys, time bucket) group a running minimum finds the event; a row after
+    its bucket's last event takes the first one of a later bucket from a small
+    per-bucket table.  So a key with a large share of the rows is spread over
+    as many tasks as it has buckets.  ``keys`` must not be NULL.
+    """
+    marked = rows.withColumns({"_at": F.col(at), "_row": F.lit(True)}).unionByName(
+        events.select(*keys, F.col(event_at).alias("_at"), F.col(event_at).alias("_event")), allowMissingColumns=True
+    )
+    marked = marked.withColumn("_us", F.unix_micros("_at")).withColumn("_bucket", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
+    inside = F.min("_event").over(
+        Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    firsts = marked.groupBy(*keys, "_bucket").agg(F.min("_event").alias("_first"))
+    later = F.min("_first").over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing))
+    return (
+        marked.withColumn("_inside", inside)
+        .where("_row")
+        .join(firsts.select(*keys, "_bucket", later.alias("_later")), [*keys, "_bucket"])
+        .select(*rows.columns, F.coalesce("_inside", "_later").alias(name))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.ranking import bucketed_row_number, previous_value
+from vitrina.functions.ranking import bucketed_row_number, next_at_or_after, previous_value
 from vitrina.functions.text import is_email, trim_ws
 from vitrina.functions.time import instant
 from vitrina.operators.catalog import fallback_image_key
@@ -256,23 +256,19 @@ def restock_alerts(stock_changes: DataFrame, products: DataFrame, alerts: DataFr
     restock, with the product link.
     """
     seeded = products.select(
-        F.col("id").alias("product_id"), F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
-        "stock", "slug",
+        F.col("id").alias("product_id"), F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("ts"), "stock"
     )
     slugs = products.select(F.col("id").alias("product_id"), "slug")
-    ch = stock_changes.select("product_id", F.col("seq").cast("long"), "ts", "stock").join(slugs, "product_id")
+    ch = stock_changes.select("product_id", F.col("seq").cast("long"), "ts", "stock").join(slugs, "product_id", "left_semi")
     edges = (
         previous_value(seeded.unionByName(ch), ["product_id"], "seq", "stock", "_prev")
         .where((F.col("seq") >= 0) & (F.coalesce(F.col("_prev"), F.lit(0)) == 0) & (F.col("stock") > 0))
-        .select("product_id", "seq", F.col("ts").alias("restocked_at"), "slug")
-    )
-    pending = alerts.where(F.col("notified_at").isNull())
-    j = pending.join(edges, "product_id").where(F.col("created_at") <= F.col("restocked_at"))
-    first = j.groupBy("product_id", "email").agg(earliest(F.struct("restocked_at", "slug"), F.col("seq")).alias("e"))
-    return first.select(
-        "product_id", "email", F.col("e.restocked_at").alias("notified_at"),
-        F.concat(F.lit(PRODUCT_LINK_PREFIX), F.col("e.slug")).alias("product_link"),
+        .select("product_id", F.col("ts").alias("restocked_at"))
     )
+    pending = alerts.where(F.col("notified_at").isNull()).select("product_id", "email", "created_at")
+    found = next_at_or_after(pending, edges, ["product_id"], "created_at", "restocked_at", "notified_at").where("notified_at is not null")
+    return found.groupBy("product_id", "email").agg(F.min("notified_at").alias("notified_at")).join(slugs, "product_id").select(
+        "product_id", "email", "notified_at", F.concat(F.lit(PRODUCT_LINK_PREFIX), F.col("slug")).alias("product_link"))
 
 
 def stamp_notified(alerts: DataFrame, notices: DataFrame) -> DataFrame:

@@ -104,3 +104,30 @@ def demand_forecast(
         expected("past_before", "late_before").alias("backtest_units"),
         F.coalesce("actual_units", F.lit(0)).cast("long").alias("actual_units"),
     )
+
+
+def net_line_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line_id, order_id, product_id, gross_eur, discount_eur, net_eur) for every line of a revenue order.
+
+    An order's discount is spread over its lines, taken by id, in proportion
+    to their subtotals: what is spread up to a line is rounded to the cent, and
+    the line gets what it adds.  So the shares always add up to the discount.
+    If all subtotals are 0, the last line takes it whole.  All steps are whole
+    numbers of cents.
+    """
+    sold = orders.where(is_revenue("status")).select(
+        F.col("id").alias("order_id"), (F.coalesce("discount_eur", F.lit(0)) * 100).cast("decimal(12,0)").alias("discount"))
+    by_id = Window.partitionBy("order_id").orderBy("id")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gross = (F.col("subtotal_eur") * 100).cast("decimal(12,0)")
+    j = lines.select("id", "order_id", "product_id", "subtotal_eur").join(sold, "order_id").select(
+        "*", F.sum(gross).over(by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("decimal(18,0)").alias("so_far"),
+        F.sum(gross).over(whole).cast("decimal(18,0)").alias("total"), F.last("id").over(whole).alias("last_id"))
+    rounded = F.expr("(2 * abs(discount * so_far) + abs(total)) div (2 * abs(total))")
+    sign = (F.signum("discount") * F.signum("so_far") * F.signum("total")).cast("int")
+    share = F.when(F.col("total") != 0, rounded * sign).when(F.col("id") == F.col("last_id"), F.col("discount"))
+    spread = j.withColumn("spread", F.coalesce(share, F.lit(0)).cast("decimal(18,0)"))
+    own = ((F.col("spread") - F.coalesce(F.lag("spread").over(by_id), F.lit(0))).cast("decimal(18,0)") / 100).cast("decimal(20,2)")
+    return spread.withColumn("discount_eur", own).select(
+        F.col("id").alias("line_id"), "order_id", "product_id", F.col("subtotal_eur").alias("gross_eur"), "discount_eur",
+        (F.col("subtotal_eur") - F.col("discount_eur")).cast("decimal(20,2)").alias("net_eur"))

@@ -221,13 +221,8 @@ def validate_shipping_addresses(orders: DataFrame, accounts: DataFrame) -> DataF
     return j.select("order_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def abandoned_orders(
-    orders: DataFrame,
-    accounts: DataFrame,
-    lines: DataFrame,
-    sent_log: DataFrame | None,
-    as_of: str,
-    delay_hours: int = 2,
+def abandoned_checkouts(
+    orders: DataFrame, accounts: DataFrame, sent_log: DataFrame | None, as_of: str, delay_hours: int = 2
 ) -> DataFrame:
     """Pending orders whose checkout started more than ``delay_hours`` before ``as_of`` and not yet reminded.
 
@@ -243,13 +238,25 @@ def abandoned_orders(
         "shipping_eur", "checkout_started_at",
     )
     cand = notification_outbox(cand, sent_log, ["order_id"])
-    cand = cand.join(
+    return cand.join(
         accounts.select(F.col("id").alias("user_id"), "email", "first_name"), "user_id", "left"
     ).select(
         "order_id", F.coalesce("email", "guest_email").alias("email"),
         F.coalesce("first_name", "ship_first_name", F.lit(DEFAULT_CUSTOMER_NAME)).alias("name"),
         "total_eur", "subtotal_eur", "shipping_eur", "checkout_started_at",
     ).where(F.col("email").isNotNull())
+
+
+def abandoned_orders(
+    orders: DataFrame,
+    accounts: DataFrame,
+    lines: DataFrame,
+    sent_log: DataFrame | None,
+    as_of: str,
+    delay_hours: int = 2,
+) -> DataFrame:
+    """The :func:`abandoned_checkouts` with their lines, as the reminder shows them."""
+    cand = abandoned_checkouts(orders, accounts, sent_log, as_of, delay_hours)
     per_order = line_arrays(
         lines.join(cand.select("order_id"), "order_id", "left_semi"),
         ["product_name", "variant_name", "quantity", "unit_price_eur", "subtotal_eur"],
@@ -271,6 +278,21 @@ def succeeded_intent_events(events: DataFrame) -> DataFrame:
     )
 
 
+def confirming_events(events: DataFrame, payments: DataFrame) -> DataFrame:
+    """(order_id, event_id, event_at): the earliest succeeded intent event of each paid order, ties by event id.
+
+    Each event id counts with its first valid delivery.  Only ids and times
+    are shuffled, never payloads.
+    """
+    intent = F.try_variant_get(F.try_parse_json("payload"), "$.object.id", "string")
+    first = events.where((F.col("event_type") == "payment_intent.succeeded") & F.try_parse_json("payload").isNotNull()).groupBy(
+        "event_id").agg(F.min(F.struct("received_at", "created_at", intent.alias("intent_id"))).alias("e"))
+    pay = payments.where(F.col("payment_intent_id").isNotNull()).select(F.col("payment_intent_id").alias("intent_id"), "order_id")
+    found = first.select("event_id", "e.created_at", "e.intent_id").join(pay, "intent_id")
+    return found.groupBy("order_id").agg(F.min(F.struct("created_at", "event_id")).alias("e")).select(
+        "order_id", "e.event_id", F.col("e.created_at").alias("event_at"))
+
+
 def order_confirmations(
     events: DataFrame,
     payments: DataFrame,
@@ -284,17 +306,10 @@ def order_confirmations(
     The event listed is the earliest by event time, ties by event id.  Orders
     already in ``sent_log`` (order_id) are not listed again.
     """
-    ev = succeeded_intent_events(events).select("event_id", F.col("created_at").alias("event_at"), "intent_id")
-    pay = payments.where(F.col("payment_intent_id").isNotNull()).select(
-        F.col("payment_intent_id").alias("intent_id"), "order_id"
-    )
-    per_order = ev.join(pay, "intent_id").groupBy("order_id").agg(
-        F.min_by("event_id", F.struct("event_at", "event_id")).alias("event_id")
-    )
     o = orders.select(
         F.col("id").alias("order_id"), "user_id", "guest_email", "total_eur", "shipping_eur", "discount_eur",
         "created_at",
-    ).join(per_order, "order_id")
+    ).join(confirming_events(events, payments), "order_id")
     o = notification_outbox(o, sent_log, ["order_id"])
     o = left_join_keyed(o, accounts.select(F.col("id").alias("user_id"), "email"), "user_id").select(
         "order_id", "event_id", F.coalesce("email", "guest_email").alias("email"), "total_eur", "shipping_eur",

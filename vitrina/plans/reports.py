@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import buying, outages, sales
+from vitrina.operators import buying, contact, outages, sales
 from vitrina.plans.common import AS_OF, shop
 
 
@@ -103,3 +103,15 @@ def stock_outages(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which products were out of stock, and the subscriptions waiting in each."""
     t = shop(spark, root)
     return outages.stock_outages(t.stock_changes, t.stock_subscriptions)
+
+
+def net_line_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Every sold line with its share of the order's discount, so that products add up to the shop's revenue."""
+    t = shop(spark, root)
+    return buying.net_line_revenue(t.shop_orders, t.order_lines)
+
+
+def contact_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the contact form with their topic, the sender's account and latest order."""
+    t = shop(spark, root)
+    return contact.contact_inbox(t.shop_requests, t.accounts, t.shop_orders)

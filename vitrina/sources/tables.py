@@ -89,6 +89,11 @@ SCHEMAS |= {
     "stock_subscriptions": _schema(
         ("id", _L), ("product_id", _L), ("email", _S), ("created_at", _TS), ("notified_at", _TS)
     ),
+    "shop_requests": _schema(
+        ("id", _L), ("requested_at", _TS), ("action", _S), ("user_id", _L), ("product_id", _L), ("order_id", _L), ("email", _S),
+        ("google_id", _S), ("first_name", _S), ("last_name", _S), ("phone", _S), ("status", _S), ("tracking_number", _S),
+        ("rating", T.ShortType()), ("topic", _S), ("message", _S),
+    ),
 }
 
 
