@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 BORDER = b"\xff"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz" + BORDER * len(PIECE_ENDS))
+#: Bytes of text whose phrases are counted together before they leave a task.
+SLICE = 4_000_000
 #: Marks of frequent phrases; a broadcast of 16 MB at any size of the corpus.
 FILTER_BITS = 27
 
@@ -62,7 +65,7 @@ def _keys(sizes: tuple[int, ...], marked: np.ndarray | None):
     """Counts of the keys of phrases of some sizes; with marks, only of those whose pairs of words have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches):
+        for b in text_slices(batches, SLICE):
             found, pairs, frequent = [], None, True
             for size, (keys, within) in enumerate(Tokens(b).phrases(), 1):
                 if marked is not None and size > 1:
@@ -103,7 +106,7 @@ def _windows(bitmap: np.ndarray):
     """How often each window of ``LONGEST`` words stands in a batch of texts, with '' behind its last word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches):
+        for b in text_slices(batches, SLICE):
             t = Tokens(b)
             lead = {"lang": t.lang[t.is_word]} | {name: np.full(t.is_word.sum(), t.ids[-1]) for name in WORDS}
             there = True
@@ -112,8 +115,9 @@ def _windows(bitmap: np.ndarray):
                 lead[name] = np.where(there, np.append(t.ids[i:], t.ids[:i])[t.is_word], t.ids[-1])
             counts = pa.table(lead).group_by(list(lead)).aggregate([([], "count_all")])
             words = pa.array([w if w != BORDER else b"" for w in t.words.to_pylist()], pa.binary()).cast(pa.string())
-            columns = [t.langs.take(counts["lang"].combine_chunks()), *(words.take(counts[w].combine_chunks()) for w in WORDS)]
-            yield pa.RecordBatch.from_arrays([*columns, counts["count_all"].combine_chunks()], ["lang", *WORDS, "n"])
+            window = pc.binary_join_element_wise(*(words.take(counts[w].combine_chunks()) for w in WORDS), " ")
+            columns = [t.langs.take(counts["lang"].combine_chunks()), window, counts["count_all"].combine_chunks()]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "window", "n"])
 
     return run
 
@@ -127,8 +131,10 @@ def phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
     its beginning would become too rare for a phrase, which leaves few
     different windows; a word that is too rare itself has an empty one.
     """
-    windows = texts.mapInArrow(_windows(frequent_keys(texts, min_count)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
-    windows = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    windows = texts.mapInArrow(_windows(frequent_keys(texts, min_count)), "lang string, window string, n long")
+    windows = windows.groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = F.split("window", " ")
+    windows = windows.select("lang", "n", *(words[i].alias(w) for i, w in enumerate(WORDS)))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n")).where("lang is not null")
     last = F.coalesce(*reversed(WORDS))
     phrases = sums.where(last.isNull() | (last != "") & (F.col("n") >= min_count))
