@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import BASE, stored, text_slices, word_hashes
+from vitrina.llm.common import BASE, small_batches, stored, text_slices, word_hashes
 
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -160,7 +160,8 @@ def collocations(
     ``docs`` (text, ``lang``) are not read.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), "text")
-    counts = stored(phrase_counts(texts, min_count), "collocations")
+    with small_batches(docs.sparkSession, 2000):
+        counts = stored(phrase_counts(texts, min_count), "collocations")
     phrases = counts.where("phrase is not null").withColumn("words", F.split("phrase", " "))
     exact = "decimal(38,0)"
 
