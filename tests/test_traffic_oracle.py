@@ -73,3 +73,26 @@ def test_windows_equal_a_replay_hit_by_hit(spark):
     found = anchored_windows(spark.createDataFrame(hits, "request_id long, ts_us long, key string"), ["key"], F.lit(10), F.lit(3))
     refused = found.where("retry_after_s is not null").collect()
     assert {r.request_id: (r.hit_number, r.retry_after_s) for r in refused} == expected
+
+
+def test_a_client_without_pauses_is_replayed_in_blocks(spark):
+    """Made-up hits less than a window apart, evenly spaced, at random and in bursts; blocks of 2, 3 and 64 windows."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from vitrina.operators.rate_limits import anchored_windows
+
+    rng, hits, expected, window = random.Random(9), [], {}, 10_000_000
+    steps = {"even": [3_000_000], "any": range(1, window), "bursts": [0, 0, 1, 1, 1_000_000, window - 1]}
+    for key, gaps in steps.items():
+        t, start, count = 5_000_000, None, 0
+        for _ in range(700):
+            start, count = (t, 1) if start is None or t >= start + window else (start, count + 1)
+            expected[len(hits)] = (count, -(-(start + window - t) // 1_000_000) if count > 2 else None)
+            hits.append((len(hits), t, key))
+            t += rng.choice(gaps)
+    rows = spark.createDataFrame(hits, "request_id long, ts_us long, key string")
+    for blocks in (2, 3, 64):
+        found = anchored_windows(rows, ["key"], F.lit(10), F.lit(2), blocks).collect()
+        assert {r.request_id: (r.hit_number, r.retry_after_s) for r in found} == expected
