@@ -9,8 +9,8 @@ from vitrina.functions.money import is_revenue
 from vitrina.operators import events, fulfilment
 from vitrina.plans.common import shop
 from vitrina.session import run_folder
-from vitrina.sources.snapshots import read_or_empty, write_and_read
-from vitrina.sources.tables import conform_schema, table_path
+from vitrina.sources.snapshots import current_edition, new_edition, publish_edition, read_or_empty, write_and_read
+from vitrina.sources.tables import Shop, conform_schema, table_path
 
 
 def _books() -> dict[str, tuple[str, list[str], Column]]:
@@ -38,16 +38,20 @@ def _counted(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def shop_ledger_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Turns paid intents into orders, settles all payment events and writes every changed table under ``out``.
+    """Turns paid intents into orders, settles all payment events and publishes every changed table under ``out``.
 
     Returns what happened to each table.  New rows get ids derived from their
     intent, and settling is a fold over all events, so a run that stopped
     midway can be repeated, and a run over the written tables changes nothing.
-    Events with invalid JSON are set aside in ``out``/quarantine, paid intents
-    with an amount that is no number in ``out``/unreadable_intents.
+    The tables are written to a folder of their own and published together
+    when all are there: who reads them by :func:`current_books` never sees new
+    orders beside old stock, during a run or after one that stopped.  Beside
+    them, events with invalid JSON are set aside in ``quarantine``, paid
+    intents with an amount that is no number in ``unreadable_intents``.
     """
     t = shop(spark, root)
-    out = out or run_folder(spark, "ledger")
+    books_root = out or run_folder(spark, "ledger")
+    out = new_edition(books_root)
 
     def put(name: str, df: DataFrame) -> DataFrame:
         return write_and_read(df, table_path(out, name), "overwrite")
@@ -79,7 +83,16 @@ def shop_ledger_update(spark: SparkSession, root: str, out: str | None = None) -
         "coupon_uses": (earlier_uses, earlier_uses.unionByName(uses)),
     }
     counted = [_counted(name, before, put(name, after)) for name, (before, after) in books.items()]
+    publish_edition(spark, books_root, out)
     report = counted[0]
     for part in counted[1:]:
         report = report.unionByName(part)
     return report
+
+
+def current_books(spark: SparkSession, out: str) -> Shop:
+    """The tables that the last finished run published under ``out``."""
+    folder = current_edition(spark, out)
+    if folder is None:
+        raise ValueError(f"no books have been published under {out}")
+    return Shop(spark, folder)
