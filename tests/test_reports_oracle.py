@@ -10,7 +10,7 @@ NAMES = [
     "sales_report", "admin_dashboard", "customer_order_stats", "product_monthly_sales", "coupon_performance",
     "coupon_usage", "refunds_by_month", "payment_reconciliation", "guest_order_linking", "checkout_funnel_by_day",
     "coupon_limit_breaches", "checkout_conversion_time", "bought_together", "customer_cohorts",
-    "demand_forecast", "stock_outages", "net_line_revenue", "contact_inbox",
+    "demand_forecast", "stock_outages", "net_line_revenue", "contact_inbox", "provider_reconciliation",
 ]
 
 

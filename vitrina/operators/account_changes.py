@@ -55,7 +55,7 @@ def merge_subscribers(subscribers: DataFrame, signups: DataFrame) -> DataFrame:
     return subscribers.select("email", "created_at").unionByName(new)
 
 
-def _first_links(logins: DataFrame, folder: str) -> DataFrame:
+def first_links(logins: DataFrame, folder: str) -> DataFrame:
     """The sign-ins (seq, sub, email) that tie a provider id to an address, as if they came one after the other.
 
     A sign-in ties the two if no earlier one tied either of them.  Each pass
@@ -94,7 +94,7 @@ def resolve_identities(users: DataFrame, logins: DataFrame) -> DataFrame:
     known = write_and_read(known, f"{folder}/known")
     complete = F.col("sub").isNotNull() & F.col("key").isNotNull()
     open_ones = known.where(complete & F.col("_by_sub").isNull() & F.col("_known.google_id").isNull())
-    ties = _first_links(open_ones.groupBy("sub", F.col("key").alias("email")).agg(F.min("seq").alias("seq")), folder)
+    ties = first_links(open_ones.groupBy("sub", F.col("key").alias("email")).agg(F.min("seq").alias("seq")), folder)
 
     account = F.coalesce("_known.id", "new_id")
     tying = known.join(ties.select("seq"), "seq", "left_semi")

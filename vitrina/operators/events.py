@@ -204,3 +204,42 @@ def apply_settlement(payments: DataFrame, orders: DataFrame, folded: DataFrame)
         "updated_at": F.when(turns, F.greatest("updated_at", "_at")).otherwise(F.col("updated_at")),
     }
     return p, orders.join(refunded, "id", "left").select(*[new.get(c, F.col(c)).alias(c) for c in orders.columns])
+
+
+def provider_differences(deliveries: DataFrame, payments: DataFrame) -> DataFrame:
+    """(intent_id, issue, first_event_at): where the provider's events and the stored payments disagree.
+
+    Issues: ``missing_payment`` (money taken, no payment row), ``not_settled``
+    (money taken, payment still pending or failed), ``amount_differs``,
+    ``refund_missing`` and ``no_event`` (a settled payment the provider never
+    confirmed).  Both sides are reduced to one row per intent before they meet;
+    any two of several amounts differ exactly if the smallest and the largest do.
+    """
+    v = F.try_parse_json("payload")
+    intent = F.when(F.col("event_type").startswith("payment_intent."), F.try_variant_get(v, "$.object.id", "string")).when(
+        F.col("event_type").startswith("charge."), F.try_variant_get(v, "$.object.payment_intent", "string"))
+    total = F.try_variant_get(v, "$.object.metadata.total_eur", "string").try_cast("decimal(20,4)")
+    told = deliveries.select(
+        "event_id", "event_type", "created_at", "received_at", v.isNotNull().alias("valid"), intent.alias("intent_id"), total.alias("total"))
+    succeeded, refunded = F.col("event_type") == "payment_intent.succeeded", F.col("event_type") == "charge.refunded"
+    told = first_deliveries(told).where("intent_id is not null").groupBy("intent_id").agg(
+        F.min("created_at").alias("first_event_at"), F.max(succeeded).alias("taken"), F.max(refunded).alias("refunded"),
+        F.min(F.when(succeeded, F.col("total"))).alias("low"), F.max(F.when(succeeded, F.col("total"))).alias("high"),
+    )
+    status = F.coalesce("status", F.lit("pending"))
+    stored = payments.where("payment_intent_id is not null").groupBy(F.col("payment_intent_id").alias("intent_id")).agg(
+        F.lit(True).alias("stored"), F.max(status.isin("pending", "failed")).alias("unsettled"),
+        F.max(~status.isin("refunded", "partially_refunded")).alias("unrefunded"),
+        F.max(status.isin("succeeded", "refunded", "partially_refunded")).alias("settled"),
+        F.min("amount_eur").alias("least"), F.max("amount_eur").alias("most"),
+    )
+    taken = F.coalesce("taken", F.lit(False))
+    issues = {
+        "missing_payment": taken & F.col("stored").isNull(),
+        "not_settled": taken & F.col("unsettled"),
+        "amount_differs": taken & ((F.col("low") != F.col("most")) | (F.col("high") != F.col("least"))),
+        "refund_missing": F.col("refunded") & F.col("unrefunded"),
+        "no_event": F.col("settled") & ~taken,
+    }
+    found = F.filter(F.array(*(F.when(holds, name) for name, holds in issues.items())), lambda i: i.isNotNull())
+    return told.join(stored, "intent_id", "full").select("intent_id", F.explode(found).alias("issue"), "first_event_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.operators.account_book import updated_accounts
 from vitrina.operators.deletions import deletion
 from vitrina.plans.common import shop
 from vitrina.session import run_folder
@@ -59,3 +60,21 @@ def account_erasure_run(spark: SparkSession, root: str, out: str | None = None)
             after = after.withColumnRenamed("id", "request_id") if name == "request_log" else after
             after.write.mode("overwrite").parquet(table_path(out, name))
     return write_and_read(report, f"{out}/report", "overwrite")
+
+
+def account_book_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Applies the journal of sign-ups, federated sign-ins and profile edits and writes the accounts table under ``out``.
+
+    Returns one row per account created or left with a changed value.  The run
+    depends only on the tables under ``root``, so one that stopped midway can
+    be repeated, and new accounts get the same ids again.
+    """
+    t = shop(spark, root)
+    out = out or run_folder(spark, "account_book")
+    after = updated_accounts(t.accounts, t.shop_requests, run_folder(spark, "account_book_steps"))
+    after = write_and_read(after, f"{out}/accounts_marked", "overwrite")
+    after.drop("created_by", "changed").write.mode("overwrite").parquet(table_path(out, "accounts"))
+    return after.where("changed").select(
+        F.when(F.col("created_by").isNull(), F.col("id")).alias("account_id"), "created_by", "email", "first_name", "last_name",
+        "phone", "google_id", "email_verified", "role",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import buying, contact, outages, sales
+from vitrina.operators import buying, contact, events, outages, sales
 from vitrina.plans.common import AS_OF, shop
 
 
@@ -115,3 +115,9 @@ def contact_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Messages of the contact form with their topic, the sender's account and latest order."""
     t = shop(spark, root)
     return contact.contact_inbox(t.shop_requests, t.accounts, t.shop_orders)
+
+
+def provider_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Payment intents whose provider events disagree with the shop's payments, one row per issue."""
+    t = shop(spark, root)
+    return events.provider_differences(t.payment_events, t.payments)
