@@ -202,3 +202,18 @@ def test_first_deliveries_skip_logged_events(spark):
     log = spark.createDataFrame([("e2",)], "event_id string")
     got = {r["event_id"]: r["received_at"] for r in dedup_payment_events(deliveries, log).collect()}
     assert got == {"e1": t0 + dt.timedelta(seconds=5)}
+
+
+def test_period_figures_equal_their_single_reports(spark, sf01):
+    from vitrina.operators import sales
+    from vitrina.plans.common import shop
+
+    orders = shop(spark, sf01).shop_orders
+    for at, days in (("2026-07-01 00:00:00", 30), ("2026-05-17 13:00:00", 7), ("1999-01-01 00:00:00", 90)):
+        row = sales.period_figures(orders, at, days).first()
+        assert list(map(tuple, row.daily)) == sorted(map(tuple, sales.sales_by_day(orders, at, days).collect()))
+        assert row.average_ticket == sales.average_ticket(orders, at, days).first()[0]
+        assert {tuple(m) for m in row.status_mix} == {tuple(m) for m in sales.status_distribution(orders, at, days).collect()}
+        assert (row.previous_orders, row.previous_revenue) == tuple(sales.previous_period(orders, at, days).first())
+    empty = sales.period_figures(orders.limit(0), "2026-07-01 00:00:00", 30).first()
+    assert tuple(empty) == ([], 0, [], 0, 0)

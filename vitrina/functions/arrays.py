@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ordered_list(keys: list[Column], value: Column, descending: bool = False) -> Column:
-    """Aggregate: ``value`` of every row, ordered by ``keys`` (NULL keys first when ascending).
+def ordered_list(keys: list[Column], value: Column, descending: bool = False, where: Column | None = None) -> Column:
+    """Aggregate: ``value`` of every row (where ``where`` holds), ordered by ``keys`` (NULL keys first when ascending).
 
     Mixed directions are expressed by the caller, e.g. by negating a numeric key.
     """
-    pairs = F.collect_list(F.struct(F.struct(*keys).alias("k"), value.alias("v")))
+    pair = F.struct(F.struct(*keys).alias("k"), value.alias("v"))
+    pairs = F.collect_list(pair if where is None else F.when(where, pair))
     return F.transform(F.sort_array(pairs, asc=not descending), lambda x: x["v"])
 
 
