@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import catalog
+from vitrina.operators import catalog, search
 from vitrina.plans.common import shop
 
 
@@ -58,3 +58,8 @@ def stock_band_summary(spark: SparkSession, root: str) -> DataFrame:
     """Active products per stock band and category."""
     t = shop(spark, root)
     return catalog.stock_band_summary(t.products, t.categories)
+
+
+def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Words to offer while a shopper types a search, with the number of products each would list."""
+    return search.search_suggestions(shop(spark, root).products)
