@@ -63,6 +63,14 @@ def test_without_negatives_there_is_no_row(spark, rows):
     assert not found(spark, rows, parts=1)
 
 
+def test_blocks_are_never_broadcast(spark):
+    vectors = spark.createDataFrame([(*r, "s", 1, 2) for r in made_up_vectors(200)], SCHEMA)
+    blocks = hn.blocks(hn.usable(vectors, 256.0), F.array(F.lit(LARGEST)), 256.0)
+    blocks = hn.stored(blocks, "vectors")
+    plan = hn.best_matches(blocks, blocks, True, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_slots_are_disjoint_and_sorted():
     scores = np.array([[5, 9, 9, 1, 7, 3, 9]])
     slots = hn.best_in_slots(scores, 9, np.array([[1, 1, 1, 1, 1, 1, 0]], dtype=bool), np.array([[9, 7, 7, 2]]), 2)

@@ -14,7 +14,7 @@ from vitrina.llm.common import stored
 
 #: Rows in a block; two blocks make one matrix product.
 BLOCK = 1024
-BLOCK_COLUMNS = "lo long, hi long, ids binary, label binary, width long, vectors binary, limits binary"
+BLOCK_COLUMNS = "lo long, hi long, ids binary, label binary, width long, kind string, vectors binary, limits binary"
 LONG = np.iinfo(np.int64)
 
 
@@ -25,6 +25,12 @@ def usable(vectors: DataFrame, scale: float) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (~missing))
 
 
+def narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them and their absolute values."""
+    largest = np.abs(matrix).max(initial=0)
+    return matrix.astype(next((t for t in ("i1", "i2", "i4") if largest <= np.iinfo(t).max), "f8"))
+
+
 def _packed(scale: float):
     """Blocks of the rows (vec_id, label, vector, limits), each row's vector made whole numbers and padded with zeros."""
 
@@ -34,10 +40,11 @@ def _packed(scale: float):
         sizes = b["vector"].value_lengths().to_numpy()
         matrix = np.zeros((len(sizes), sizes.max()))
         matrix[np.arange(sizes.max()) < sizes[:, None]] = np.floor(scale * b["vector"].flatten().to_numpy())
+        matrix = narrowed(matrix[order])
         limits = b["limits"].flatten().to_numpy().reshape(len(sizes), -1)
         return {
             "lo": label.min(), "hi": label.max(), "ids": b["vec_id"].to_numpy()[order].tobytes(), "label": label.tobytes(),
-            "width": matrix.shape[1], "vectors": matrix[order].tobytes(), "limits": limits[order].tobytes(),
+            "width": matrix.shape[1], "kind": matrix.dtype.str, "vectors": matrix.tobytes(), "limits": limits[order].tobytes(),
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +104,8 @@ def best_in_slots(scores: np.ndarray, bound: int, allowed: np.ndarray, limits: n
 
 def _compared(same_label: bool, k: int):
     def unpacked(b: pa.RecordBatch, i: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, label, vectors = (np.frombuffer(b[side + c][i].as_buffer(), t) for c, t in (("ids", "i8"), ("label", "i8"), ("vectors", "f8")))
+        kinds = {"ids": "i8", "label": "i8", "vectors": b[side + "kind"][i].as_py()}
+        ids, label, vectors = (np.frombuffer(b[side + c][i].as_buffer(), t) for c, t in kinds.items())
         return ids, label, vectors.reshape(len(ids), b[side + "width"][i].as_py())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +131,11 @@ def best_matches(rows: DataFrame, anchors: DataFrame, same_label: bool, k: int)
     """(anchor_id, slot, vec_id, score, place): each anchor's ``k`` best rows per slot, of its own label or of others.
 
     ``rows`` and ``anchors`` are blocks.  Every anchor block meets every row
-    block in one cell of a grid, unless their labels rule out a match.  Each
-    pair of blocks, then each task, keeps ``k`` rows per slot, so that only
-    those are shuffled.
+    block in one cell of a grid, unless their labels rule out a match.  The
+    cells are joined by a shuffle: both sides hold their blocks many times, and
+    a broadcast of either would pass all of that through the driver.  Each pair
+    of blocks, then each task, keeps ``k`` rows per slot, so that only those
+    are shuffled afterwards.
     """
     cells = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = math.ceil(math.sqrt(cells * max(anchors.count(), 1) / max(rows.count(), 1)))
@@ -136,7 +146,7 @@ def best_matches(rows: DataFrame, anchors: DataFrame, same_label: bool, k: int)
     b = _dealt(rows.drop("limits"), "y", down, "x", across)
     lo, hi = F.least("lo", "anchor_lo"), F.greatest("hi", "anchor_hi")
     shared = F.greatest("lo", "anchor_lo") <= F.least("hi", "anchor_hi")
-    pairs = b.join(a, ["x", "y"]).where(shared if same_label else lo < hi)
+    pairs = b.join(a.hint("merge"), ["x", "y"]).where(shared if same_label else lo < hi)
     found = pairs.mapInArrow(_compared(same_label, k), "anchor_id long, slot long, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
