@@ -33,3 +33,8 @@ def test_many_searches_equal_one_search_each(spark, sf01):
     got = sorted((r.term, r.product_id) for r in found if r.term)
     want = [(x, r.id) for x in set(terms) if x for r in search_products(products, t.categories, None, x).collect()]
     assert got == sorted(want)
+
+
+def test_trigrams_of_products_are_never_broadcast(spark, sf01):
+    plan = catalog.search_suggestions(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 3

@@ -36,6 +36,10 @@ def search_many(products: DataFrame, terms: DataFrame) -> DataFrame:
     are compared with it.  Terms without three letters in a row use pairs or
     single letters; a term of wildcards alone is compared with every product.
     NULL terms match nothing, repeated ones count once.
+
+    The trigrams of all products outgrow the products by far, so whatever comes
+    of them is joined by a shuffle, once only the trigrams that searches use
+    are left.
     """
     texts = products.select(F.col("id").alias("product_id"), *SEARCHED)
     every = F.concat(F.array(F.lit("")), *(_grams(n)(F.lower(F.coalesce(c, F.lit("")))) for c in SEARCHED for n in range(1, GRAM + 1)))
@@ -53,11 +57,14 @@ def search_many(products: DataFrame, terms: DataFrame) -> DataFrame:
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram")).alias("key")).select("term", "key.gram")
 
     pattern = F.concat(F.lit("%"), F.replace("term", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    wild = F.col("term").rlike("[%_]")
     matches = F.lit(False)
     for c in SEARCHED:
-        matches = matches | F.coalesce(F.call_function("like", F.lower(c), F.lower("pattern")), F.lit(False))
+        match = F.when(wild, F.call_function("like", F.lower(c), F.lower("pattern"))).otherwise(F.contains(F.lower(c), F.lower("term")))
+        matches = matches | F.coalesce(match, F.lit(False))
+    used = held.join(rarest.select("gram").distinct(), "gram", "left_semi")
     return (
-        held.join(rarest, "gram").select("term", "product_id").join(texts, "product_id")
+        used.join(rarest.hint("merge"), "gram").select("term", "product_id").join(texts.hint("merge"), "product_id")
         .withColumn("pattern", pattern).where(matches).select("term", "product_id")
     )
 
@@ -67,5 +74,5 @@ def search_suggestions(products: DataFrame) -> DataFrame:
     active = products.where("is_active")
     word = F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "material")), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)))
     found = search_many(active, active.select(word.alias("term")))
-    return found.join(active.select(F.col("id").alias("product_id"), "stock"), "product_id").groupBy("term").agg(
+    return found.join(active.select(F.col("id").alias("product_id"), "stock").hint("merge"), "product_id").groupBy("term").agg(
         F.count("*").alias("products"), F.count(F.when(F.col("stock") > 0, 1)).alias("in_stock"))
