@@ -237,3 +237,32 @@ def test_rate_limit_stream_in_time_order_replays_suffixes(spark, sf01, tmp_path)
     stream = folder_stream(spark, str(landing), "request_log", max_files_per_trigger=1)
     result = rate_limits.run_rate_limit_audit(spark, stream, str(tmp_path / "rl"))
     assert_same(spark_rows(result), spark_rows(rate_limit_audit(log).select(*result.columns)))
+
+
+def test_many_orders_share_few_entries_of_the_state_store(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    import random
+
+    from vitrina.streaming import abandonment
+
+    monkeypatch.setattr(abandonment, "BLOCKS", 4)
+    rng = random.Random(5)
+    rows = []
+    for order in range(150):
+        at = lambda: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=10 * (order // 2 + rng.randrange(24)))
+        rows += [(order, "checkout_started", None, at(), 0) for _ in range(rng.randrange(3))]
+        rows += [(order, "status", rng.choice(["pending", "paid"]), at(), i) for i in range(1, 1 + rng.randrange(4))]
+    rows = sorted(rows, key=lambda r: r[3]) + [(1000, "status", "pending", dt.datetime(2026, 1, 9), 0)]
+    schema = "order_id long, kind string, status string, ts timestamp, seq long"
+    source = str(tmp_path / "events")
+    for start in range(0, len(rows), 150):
+        spark.createDataFrame(rows[start:start + 150], schema).coalesce(1).write.mode("append").parquet(source)
+    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    query = (
+        abandonment.alert_stream(events).writeStream.format("memory").queryName("few_entries").outputMode("append")
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    want = abandonment.abandonment_alerts_batch(spark.createDataFrame(rows, schema), "2026-01-08 00:00:00").collect()
+    assert sorted(map(tuple, spark.table("few_entries").collect())) == sorted(map(tuple, want)) != []
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4

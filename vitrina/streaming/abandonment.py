@@ -3,14 +3,17 @@
 An order gets one alert when it is still pending ``delay`` after its first
 checkout start.  Events are ``(order_id, kind, status, ts, seq)`` with kind
 'checkout_started' or 'status'.  The stream keeps, per order, its first start
-and its status history in Spark's state store and sets an event-time timer at
-the deadline; when the watermark passes the deadline the latest status at or
-before it decides (a checkout start implies the order was pending, so no
-earlier status means pending).  Rows later than the watermark are dropped by
-Spark, events for an order that was already decided are ignored.  What is
-known of an order stays in the state store: until its checkout starts its
-status history, and once it is decided a mere mark, so that it never gets a
-second alert.
+and its status history in Spark's state store; when the watermark passes the
+deadline the latest status at or before it decides (a checkout start implies
+the order was pending, so no earlier status means pending).  Rows later than
+the watermark are dropped by Spark, events for an order that was already
+decided are ignored.  What is known of an order stays in the state store: until
+its checkout starts its status history, and once it is decided a mere mark, so
+that it never gets a second alert.
+
+Orders are dealt by hash into ``BLOCKS`` blocks.  A block is one entry of the
+state store, with one event-time timer at its earliest deadline, because
+calling Python costs far more for each entry than for each order in it.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from vitrina.operators.changes import latest
 from vitrina.sources.snapshots import read_or_empty
 
 DEFAULT_DELAY_HOURS = 2
+# Entries of the state store that orders are dealt to; a checkpoint is only good for the number it was written with.
+BLOCKS = 4096
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -34,11 +39,15 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("alert_at", T.TimestampType()),
 ])
 STATE_SCHEMA = T.StructType([
-    T.StructField("first_start_us", T.LongType()),
+    # Undecided orders whose checkout has started, and their first starts.
+    T.StructField("started", T.ArrayType(T.LongType())),
+    T.StructField("first_start_us", T.ArrayType(T.LongType())),
+    # The status history of all undecided orders.
+    T.StructField("status_order", T.ArrayType(T.LongType())),
     T.StructField("status_ts", T.ArrayType(T.LongType())),
     T.StructField("status_seq", T.ArrayType(T.LongType())),
     T.StructField("status", T.ArrayType(T.StringType())),
-    T.StructField("decided", T.BooleanType()),
+    T.StructField("decided", T.ArrayType(T.LongType())),
 ])
 
 
@@ -60,54 +69,49 @@ def abandonment_alerts_batch(events: DataFrame, as_of: str, delay_hours: int = D
     )
 
 
-def _decide(order_id: int, first_start: int, ts: list, seq: list, status: list, delay_us: int):
-    deadline = first_start + delay_us
-    best = None
-    for t, s, st in zip(ts, seq, status):
-        if t <= deadline and (best is None or (t, s) > best[:2]):
-            best = (t, s, st)
-    if best is None or best[2] == "pending":
-        return pd.DataFrame({
-            "order_id": [order_id],
-            "checkout_started_at": [pd.Timestamp(first_start, unit="us")],
-            "alert_at": [pd.Timestamp(deadline, unit="us")],
-        })
-    return None
+def _still_pending(deadlines: dict[int, int], history: list[tuple]) -> list[int]:
+    """The orders of ``deadlines`` whose latest status (order, ts, seq, status) at or before their deadline is pending."""
+    last: dict[int, tuple] = {}
+    for order, ts, seq, status in history:
+        if order in deadlines and ts <= deadlines[order] and (order not in last or (ts, seq) > last[order][:2]):
+            last[order] = (ts, seq, status)
+    return [order for order in deadlines if order not in last or last[order][2] == "pending"]
 
 
 def _track(delay_hours: int):
     delay_us = delay_hours * 3600 * 1_000_000
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
+        first, history, decided = {}, [], set()
         if state.exists:
-            first, ts, seq, status, decided = state.get
-            ts, seq, status = list(ts or []), list(seq or []), list(status or [])
-        else:
-            first, ts, seq, status, decided = None, [], [], [], False
-        if state.hasTimedOut:
-            if decided or first is None:
-                return
-            out = _decide(order_id, first, ts, seq, status, delay_us)
-            state.update((first, [], [], [], True))
-            if out is not None:
-                yield out
-            return
-        if decided:
-            return
-        for pdf in pdfs:
+            started, starts, *statuses, done = state.get
+            first, history, decided = dict(zip(started, starts)), list(zip(*statuses)), set(done)
+        for pdf in () if state.hasTimedOut else pdfs:
             us = pdf["ts"].astype("datetime64[us]").astype("int64")
-            starts = us[pdf["kind"] == "checkout_started"]
-            if len(starts):
-                m = int(starts.min())
-                first = m if first is None else min(first, m)
-            st = pdf["kind"] == "status"
-            ts += [int(x) for x in us[st]]
-            seq += [int(x) for x in pdf.loc[st, "seq"]]
-            status += [str(x) for x in pdf.loc[st, "status"]]
-        state.update((first, ts, seq, status, False))
-        if first is not None:
-            state.setTimeoutTimestamp(max(int((first + delay_us) // 1000), state.getCurrentWatermarkMs() + 1))
+            for order, kind, ts, seq, status in zip(pdf["order_id"], pdf["kind"], us, pdf["seq"], pdf["status"]):
+                if order in decided:
+                    continue
+                if kind == "checkout_started":
+                    first[order] = min(ts, first.get(order, ts))
+                elif kind == "status":
+                    history.append((order, ts, int(seq), str(status)))
+
+        watermark = state.getCurrentWatermarkMs()
+        due = {order: start + delay_us for order, start in first.items() if (start + delay_us) // 1000 < watermark}
+        alerts = _still_pending(due, history)
+        out = pd.DataFrame({
+            "order_id": alerts,
+            "checkout_started_at": pd.to_datetime([first[order] for order in alerts], unit="us"),
+            "alert_at": pd.to_datetime([due[order] for order in alerts], unit="us"),
+        })
+        waiting = {order: start for order, start in first.items() if order not in due}
+        history = [h for h in history if h[0] not in due]
+        statuses = [list(column) for column in zip(*history)] or [[], [], [], []]
+        state.update((list(waiting), list(waiting.values()), *statuses, [*decided, *due]))
+        if waiting:
+            state.setTimeoutTimestamp(max((min(waiting.values()) + delay_us) // 1000, watermark + 1))
+        if alerts:
+            yield out
 
     return fn
 
@@ -116,8 +120,9 @@ def alert_stream(events: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS, late
     """Streaming alerts (append mode) from a stream of order events."""
     return (
         events.select("order_id", "kind", "status", "ts", F.col("seq").cast("long").alias("seq"))
+        .withColumn("block", F.pmod(F.xxhash64("order_id"), F.lit(BLOCKS)))
         .withWatermark("ts", lateness)
-        .groupBy("order_id")
+        .groupBy("block")
         .applyInPandasWithState(
             _track(delay_hours), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
