@@ -96,3 +96,60 @@ def test_a_client_without_pauses_is_replayed_in_blocks(spark):
     for blocks in (2, 3, 64):
         found = anchored_windows(rows, ["key"], F.lit(10), F.lit(2), blocks).collect()
         assert {r.request_id: (r.hit_number, r.retry_after_s) for r in found} == expected
+
+
+def _replay(log, general, routes):
+    """The refused requests of ``log`` rows (request_id, ts, method, path, client), one hit at a time."""
+    windows, refused = {}, set()
+
+    def full(policy, key, t, seconds, most):
+        start, count = windows.get((policy, key), (None, 0))
+        start, count = (t, 1) if start is None or (t - start).total_seconds() >= seconds else (start, count + 1)
+        windows[policy, key] = start, count
+        return count > most
+
+    for request, t, method, path, client in sorted(set(log), key=lambda r: (r[1], r[0])):
+        if full("general", (path, client), t, *general[1:]):
+            refused.add((request, "general"))
+        elif method == "POST":
+            refused |= {(request, name) for p, name, *limit in routes if p == path and full(name, (path, client), t, *limit)}
+    return refused
+
+
+def test_quiet_hours_are_left_out_of_the_replay(spark, monkeypatch):
+    """Made-up requests around full hours, with repeated rows, against a replay of every hit."""
+    import datetime as dt
+    import random
+
+    from vitrina.operators import traffic as operators
+    from vitrina.sources.tables import SCHEMAS
+
+    monkeypatch.setattr(operators, "GENERAL_POLICY", ("general", 60, 3))
+    rng, rows = random.Random(5), []
+    for client in ("1.1.1.1", "2.2.2.2", None):
+        for path in ("/api/x", "/api/auth/login", "/api/auth/register"):
+            t = dt.datetime(2026, 1, 1, 0, 59)
+            for _ in range(250):
+                t += dt.timedelta(seconds=rng.choice([0, 5, 20, 59, 60, 240, 899, 900, 3600]))
+                rows.append((len(rows), t, rng.choice(["POST", "POST", "GET"]), path, client))
+    rows += rng.sample(rows, 100)
+    log = spark.createDataFrame([(*r, None, None, None) for r in rows], SCHEMAS["request_log"])
+    want = _replay([(*r[:4], r[4] or "unknown") for r in rows], operators.GENERAL_POLICY, operators.ROUTE_POLICIES)
+    assert {name for _, name in want} == {"general", "login", "register"}
+    assert {(r.request_id, r.policy) for r in operators.rate_limit_audit(log).collect()} == want
+
+
+def test_rate_limits_shuffle_the_whole_log_once(spark):
+    """Made-up requests: a lone one, 21 that exceed a limit, one just after a full hour and one without a time."""
+    import datetime as dt
+
+    from vitrina.operators import traffic as operators
+    from vitrina.sources.tables import SCHEMAS
+
+    noon = dt.datetime(2026, 1, 1, 12)
+    times = [("/api/x", noon + dt.timedelta(minutes=30)), *[("/api/coupons/validate", noon + dt.timedelta(minutes=30, seconds=i)) for i in range(21)]]
+    times += [("/api/y", noon + dt.timedelta(seconds=59)), ("/api/z", None)]
+    log = spark.createDataFrame([(i, t, "POST", p, "1.1.1.1", None, None, None) for i, (p, t) in enumerate(times)] * 2, SCHEMAS["request_log"])
+    kept = operators.crowded_hits(operators.unique_hits(log, ["client", "path", "hour"]))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.request_id for r in kept.collect()) == list(range(1, 23))

rate_limit_audit: drop quiet hours before the replay

Symptom: rate_limit_audit shuffled about 14 times the size of the request log it reads.
Evidence: on 2.5 million requests (47 MB) it wrote 658 MB of shuffle data and read 677 MB; the removal of repeats and each step of the replay moved all requests again, although only 192,581 of them belong to runs that can reach a limit.
Fix: repeats are now found within groups of client, path and hour, and the same groups show which hours stay below every limit and apart from their neighbours; these are left out before the replay, so the whole log is shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 669 s, shuffle 6.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4297 -> 2371 s, shuffle 42.21 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 799 -> 654 s, shuffle 6.75 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -28,6 +28,7 @@ ROUTE_POLICIES = (
 # Paths under these prefixes are grouped into one route; the category list is its own route.
 GROUPED_PREFIXES = ("/api/products/", "/api/reviews/")
 UNGROUPED_PATHS = ("/api/products/categories/all",)
+HOUR_US = 3_600_000_000
 
 
 def with_client(log: DataFrame) -> DataFrame:
@@ -39,17 +40,30 @@ def unique_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def unique_hits(log: DataFrame) -> DataFrame:
+def unique_hits(log: DataFrame, by: list[str] | None = None) -> DataFrame:
     """(request_id, ts_us, method, path, client) once per request.
 
     Repeated shipments are identical rows, so a hash ``distinct`` over the
     projected columns removes them without the sort-based first-value
     aggregate a keyed dedup would need.
+
+    With ``by``, columns that include the added ``hour``, the rows are sorted
+    in groups of these columns and repeats are found next to each other.  A job
+    that goes on with windows over the same groups needs no second shuffle.
     """
-    return log.select(
+    hits = log.select(
         "request_id", F.unix_micros("ts").alias("ts_us"), "method", "path",
         client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
-    ).distinct()
+    )
+    if by is None:
+        return hits.distinct()
+    hits = hits.withColumn("hour", F.floor(F.col("ts_us") / HOUR_US))
+    others = ["ts_us", *[c for c in hits.columns if c not in ("ts_us", *by)]]
+    order = Window.partitionBy(*by).orderBy(*others)
+    repeated = F.row_number().over(order) > 1
+    for c in others:
+        repeated &= F.lag(c).over(order).eqNullSafe(F.col(c))
+    return hits.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
 
 
 def route_of(path: Column) -> Column:
@@ -119,9 +133,29 @@ def route_column(path: Column, index: int) -> Column:
     return out
 
 
+def crowded_hits(hits: DataFrame) -> DataFrame:
+    """The ``hits`` (request_id, ts_us, method, path, client, hour) that can matter to any rate limit.
+
+    If a client's hits on a path in one hour are no more than the lowest limit,
+    and none is within a window's length of the hour's ends, then no hit of
+    another hour shares a window with them and none of them can be refused.
+    """
+    together = Window.partitionBy("client", "path", "hour")
+    window = split_window(F.col("path")).cast("long") * 1_000_000
+    limit = F.least(F.lit(GENERAL_POLICY[2]), route_column(F.col("path"), 3))
+    begin = F.col("hour") * HOUR_US
+    return (
+        hits.withColumns({
+            "_n": F.count("*").over(together), "_first": F.min("ts_us").over(together), "_last": F.max("ts_us").over(together),
+        })
+        .where((F.col("_n") > limit) | (F.col("_first") < begin + window) | (F.col("_last") > begin + HOUR_US - window))
+        .drop("_n", "_first", "_last")
+    )
+
+
 def rate_limit_audit(log: DataFrame) -> DataFrame:
     """Every request of the log the shop's rate limits would refuse, with its policy, hit number and retry wait."""
-    return rate_limit_denials(unique_hits(log))
+    return rate_limit_denials(crowded_hits(unique_hits(log, ["client", "path", "hour"])).drop("hour"))
 
 
 def rate_limit_denials(hits: DataFrame) -> DataFrame:
