@@ -266,3 +266,22 @@ def test_many_orders_share_few_entries_of_the_state_store(spark, tmp_path, monke
     want = abandonment.abandonment_alerts_batch(spark.createDataFrame(rows, schema), "2026-01-08 00:00:00").collect()
     assert sorted(map(tuple, spark.table("few_entries").collect())) == sorted(map(tuple, want)) != []
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+
+
+def test_request_volume_shuffles_only_what_it_counts(spark):
+    """Made-up requests, one shipped twice, one without a path or a client."""
+    import datetime as dt
+    import re
+
+    from vitrina.sources.tables import SCHEMAS
+
+    noon = dt.datetime(2026, 1, 1, 12)
+    rows = [
+        (1, noon, "GET", "/api/products/1", "9.9.9.9", "1.1.1.1, 9.9.9.9", None, None),
+        (2, noon + dt.timedelta(seconds=59), "GET", "/api/products/2/", "1.1.1.1", None, None, None),
+        (3, noon, "GET", None, None, None, None, None),
+    ]
+    counts = traffic.client_minute_counts(spark.createDataFrame(rows + rows[:1], SCHEMAS["request_log"]))
+    assert {tuple(r) for r in counts.collect()} == {(noon, "/api/products/*", "1.1.1.1", 2), (noon, None, "unknown", 1)}
+    below = counts._jdf.queryExecution().analyzed().toString().split("Deduplicate")[1].splitlines()[1]
+    assert re.findall(r" AS (\w+)#\d+", below) == ["minute", "route", "client"]

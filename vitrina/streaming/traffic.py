@@ -17,16 +17,17 @@ def client_minute_counts(log_stream: DataFrame) -> DataFrame:
 
     Repeated shipments of a request are identical rows, so a request id is
     dropped when seen again.  The dedup state keeps every id, because a row may
-    arrive arbitrarily late, and the counts are exact.
+    arrive arbitrarily late, and the counts are exact.  Minute, route and client
+    are taken first, so that only they are shuffled with the id.
     Counting per client keeps both final figures exact: requests are the sum
     over clients and clients the number of rows.
     """
     return (
-        log_stream.dropDuplicates(["request_id"])
-        .select(
-            F.date_trunc("minute", "ts").alias("minute"), route_of(F.col("path")).alias("route"),
+        log_stream.select(
+            "request_id", F.date_trunc("minute", "ts").alias("minute"), route_of(F.col("path")).alias("route"),
             client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
         )
+        .dropDuplicates(["request_id"])
         .groupBy(*VOLUME_KEYS)
         .agg(F.count(F.lit(1)).alias("requests"))
     )
