@@ -153,3 +153,27 @@ def test_rate_limits_shuffle_the_whole_log_once(spark):
     kept = operators.crowded_hits(operators.unique_hits(log, ["client", "path", "hour"]))
     assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(r.request_id for r in kept.collect()) == list(range(1, 23))
+
+
+def test_visits_over_several_hours(spark):
+    """Made-up requests: pauses of exactly and just over 30 minutes, a page seen in two hours, repeats, no time or path."""
+    import datetime as dt
+
+    from vitrina.operators import traffic as operators
+    from vitrina.sources.tables import SCHEMAS
+
+    def at(minute, second=0):
+        return dt.datetime(2026, 1, 1, 10) + dt.timedelta(minutes=minute, seconds=second)
+
+    ring, chain, order = "/api/products/ring", "/api/products/chain/", "/api/payments/confirm-order"
+    hits = [
+        (at(40), "GET", ring), (at(50), "GET", None), (at(65), "GET", ring), (at(95), "GET", chain), (at(125), "POST", order),
+        (at(155, 1), "GET", ring), (at(155, 1), "GET", chain), (at(200), None, ring), (None, "GET", ring),
+    ]
+    rows = [(i, *hit, "1.1.1.1", None, None, None) for i, hit in enumerate(hits)]
+    visits = operators.site_visits(spark.createDataFrame(rows + rows[::2], SCHEMAS["request_log"]))
+    assert sorted(tuple(r)[1:] for r in visits.collect()) == [
+        (at(40), at(125), 5, 2, "order"), (at(155, 1), at(155, 1), 2, 2, "product"), (at(200), at(200), 1, 0, "none"),
+    ]
+    plan = visits._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1 and "hashpartitioning(request_id" not in plan

site_visits: keep requests in their hours until visits are counted

Symptom: site_visits shuffled six to eight times the size of the request log it reads.
Evidence: on 2.5 million requests (47 MB) it wrote 286 MB of shuffle data and read 374 MB; all requests moved once to remove repeats and twice more, by client and hour, to find pauses, and then again to be joined to their visits.
Fix: repeats are found within the groups of client and hour that the search for pauses needs anyway. Only the first requests of an hour can belong to an earlier visit, so the visits come back as one row for each client and hour, and the requests stay where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 796 -> 581 s, shuffle 3.26 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 541 -> 474 MB; at 6 GB of input CPU 3130 -> 2084 s, shuffle 20.20 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 688 -> 470 MB; with hot keys, at 1 GB of input CPU 766 -> 554 s, shuffle 3.29 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 541 -> 474 MB.

@@ -40,24 +40,18 @@ def unique_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def unique_hits(log: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """(request_id, ts_us, method, path, client) once per request.
+def unique_hits(log: DataFrame, by: list[str]) -> DataFrame:
+    """(request_id, ts_us, method, path, client, hour) once per request.
 
-    Repeated shipments are identical rows, so a hash ``distinct`` over the
-    projected columns removes them without the sort-based first-value
-    aggregate a keyed dedup would need.
-
-    With ``by``, columns that include the added ``hour``, the rows are sorted
-    in groups of these columns and repeats are found next to each other.  A job
-    that goes on with windows over the same groups needs no second shuffle.
+    Repeated shipments are identical rows.  The rows are sorted in groups of
+    the columns ``by``, which include the hour, and repeats are found next to
+    each other.  A job that goes on with windows over the same groups needs no
+    second shuffle.
     """
     hits = log.select(
         "request_id", F.unix_micros("ts").alias("ts_us"), "method", "path",
         client_of(F.col("x_forwarded_for"), F.col("ip")).alias("client"),
-    )
-    if by is None:
-        return hits.distinct()
-    hits = hits.withColumn("hour", F.floor(F.col("ts_us") / HOUR_US))
+    ).withColumn("hour", F.floor(F.col("ts_us") / HOUR_US))
     others = ["ts_us", *[c for c in hits.columns if c not in ("ts_us", *by)]]
     order = Window.partitionBy(*by).orderBy(*others)
     repeated = F.row_number().over(order) > 1
@@ -200,8 +194,9 @@ def site_visits(log: DataFrame, pause_s: int = 30 * 60) -> DataFrame:
     path = F.regexp_replace("path", r"/\z", "")
     post = F.col("method") == "POST"
     product = F.when((F.col("method") == "GET") & path.rlike(r"\A/api/products/[^/]+\z"), path)
-    hits = unique_hits(log).select(
-        "client", "ts_us", F.floor(F.col("ts_us") / 3_600_000_000).alias("hour"), product.alias("product"),
+    # Requests without a time belong to no visit.
+    hits = unique_hits(log, ["client", "hour"]).where(F.col("hour").isNotNull()).select(
+        "client", "ts_us", "hour", product.alias("product"),
         (post & (path == "/api/payments/confirm-order")).alias("ordered"),
         (post & (path == "/api/payments/create-intent")).alias("paying"),
     )
@@ -215,13 +210,15 @@ def site_visits(log: DataFrame, pause_s: int = 30 * 60) -> DataFrame:
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return marked.withColumn(name, F.max("_opened").over(so_far)).drop("_opened")
 
-    parts = with_run(hits, ["client", "hour"], "ts_us", "ts_us", "piece").groupBy("client", "hour", "piece", "product").agg(
-        F.count("*").alias("n"), F.max("ts_us").alias("until"), F.max("ordered").alias("ordered"), F.max("paying").alias("paying")
+    placed = with_run(hits, ["client", "hour"], "ts_us", "ts_us", "piece")
+    pieces = placed.groupBy("client", "hour", "piece").agg(F.max("ts_us").alias("until"))
+    # Only the first piece of an hour can go on with a visit of an earlier hour.
+    hours = with_run(pieces, ["client"], "piece", "until", "visit").groupBy("client", "hour").agg(
+        F.min("piece").alias("first"), F.min("visit").alias("earlier")
     )
-    pieces = parts.groupBy("client", "piece").agg(F.max("until").alias("until"))
-    visits = with_run(pieces, ["client"], "piece", "until", "visit").select("client", "piece", "visit")
-    seen = parts.join(visits, ["client", "piece"]).groupBy("client", "visit").agg(
-        F.max("until").alias("until"), F.sum("n").alias("requests"), F.count_distinct("product").alias("products_viewed"),
+    visit = F.when(F.col("piece") == F.col("first"), F.col("earlier")).otherwise(F.col("piece"))
+    seen = placed.join(hours, ["client", "hour"]).withColumn("visit", visit).groupBy("client", "visit").agg(
+        F.max("ts_us").alias("until"), F.count("*").alias("requests"), F.count_distinct("product").alias("products_viewed"),
         F.max("ordered").alias("ordered"), F.max("paying").alias("paying"),
     )
     furthest = F.when(F.col("ordered"), "order").when(F.col("paying"), "payment").when(F.col("products_viewed") > 0, "product")
